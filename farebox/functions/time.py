@@ -67,13 +67,14 @@ def assemble_timestamp(date: Column | str, time: Column | str) -> Column:
 
 def from_unix_seconds(c: Column | str) -> Column:
     """Timestamp from Unix seconds, as a zone-less UTC wall-clock value."""
-    return F.convert_timezone(F.lit("UTC"), F.lit("UTC"), F.timestamp_seconds(_col(c)).cast("timestamp_ntz"))
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_add("MICROSECOND", (_col(c).cast("double") * 1e6).cast("bigint"), epoch)
 
 
 def file_month(name: Column | str) -> Column:
     """First day of the ``yyyy-MM`` month named in a file name, as a date; null if none."""
     ym = F.regexp_extract(_col(name), r"(\d{4}-\d{2})", 1)
-    return F.when(ym != "", F.try_to_date(F.concat(ym, F.lit("-01")), F.lit("yyyy-MM-dd")))
+    return F.when(ym != "", F.try_to_date(F.concat(ym, F.lit("-01")), "yyyy-MM-dd"))
 
 
 def round_to(c: Column | str, digits: int) -> Column:
