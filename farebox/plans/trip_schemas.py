@@ -2,7 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (
+    BinaryType, BooleanType, DataType, DateType, DoubleType, IntegerType, LongType, StringType, StructField,
+    StructType, TimestampNTZType, TimestampType,
+)
+
+# Type names of flat schemas written as "name type, name type, ...".
+_FLAT_TYPES: dict[str, DataType] = {
+    "string": StringType(), "bigint": LongType(), "int": IntegerType(), "double": DoubleType(),
+    "timestamp_ntz": TimestampNTZType(), "timestamp": TimestampType(), "date": DateType(),
+    "binary": BinaryType(), "boolean": BooleanType(),
+}
+
+
+def parse_flat_ddl(ddl: str) -> StructType:
+    """Schema of a flat ``name type, ...`` list, parsed without a Spark session."""
+    fields = []
+    for part in ddl.split(","):
+        name, type_name = part.strip().rsplit(" ", 1)
+        fields.append(StructField(name.strip("` "), _FLAT_TYPES[type_name.strip()], True))
+    return StructType(fields)
 
 # Yellow monthly file: 18 columns in file order.
 YELLOW_DDL = (
@@ -54,7 +73,7 @@ SERVICE_TIMES = {
 
 def schema_of(service: str) -> StructType:
     """Declared schema of a service's monthly file."""
-    return StructType.fromDDL(SERVICE_DDL[service])
+    return parse_flat_ddl(SERVICE_DDL[service])
 
 
 def columns_of(service: str) -> list[str]:
