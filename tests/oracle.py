@@ -29,6 +29,12 @@ def duck_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
 
 
 def _norm(v):
+    if hasattr(v, "asDict"):
+        return {k: _norm(x) for k, x in v.asDict().items()}
+    if isinstance(v, dict):
+        return {k: _norm(x) for k, x in v.items()}
+    if isinstance(v, list):
+        return [_norm(x) for x in v]
     if isinstance(v, (bytearray, memoryview)):
         return bytes(v)
     if isinstance(v, decimal.Decimal):
