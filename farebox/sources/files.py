@@ -106,8 +106,17 @@ def external_csv_table(
     )
     raw = spark.table(name).withColumn("filename", F.col("_metadata.file_name"))
     n = len(declared.fields)
-    short = F.col("_corrupt_record").isNotNull() & (_count_fields(F.col("_corrupt_record")) < n)
-    raw.where(short).select("filename", "_corrupt_record").createOrReplaceTempView(f"{name.replace('.', '_')}_short_lines")
+    # A short line is malformed, has fewer values than declared and so a padded
+    # (null) last column.  Every declared column is referenced so that the CSV
+    # reader parses whole lines even when a query needs few columns (with
+    # column pruning it would otherwise skip the width check).
+    last = F.col(f"`{declared.fields[-1].name}`")
+    every_column = F.length(F.concat_ws(",", *[F.col(f"`{f.name}`") for f in declared.fields])) >= F.lit(0)
+    short = (
+        F.col("_corrupt_record").isNotNull() & last.isNull() & every_column
+        & (_count_fields(F.col("_corrupt_record")) < n)
+    )
+    raw.where(short).createOrReplaceTempView(f"{name.replace('.', '_')}_short_lines")
     typed = raw.where(~short).select(
         *[_typed_text(f) for f in declared.fields],
         "filename",
