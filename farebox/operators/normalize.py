@@ -206,3 +206,53 @@ def evolve_schema(spark: SparkSession, table: str, batch: DataFrame) -> DataFram
         if c not in batch.columns:
             aligned = aligned.withColumn(c, F.lit(None).cast(spark.table(table).schema[c].dataType))
     return aligned.select(*target_cols)
+
+
+# Types a text column may be promoted to, narrowest first.
+PROMOTIONS = ("boolean", "bigint", "double", "timestamp")
+
+
+def _text_as(col: Column, target: str) -> Column:
+    if target == "timestamp":
+        from farebox.functions.casts import parse_timestamp
+
+        return parse_timestamp(col)
+    if target == "boolean":
+        return F.when(F.lower(col).isin("true", "false"), F.lower(col) == "true")
+    if target == "bigint":
+        from farebox.functions.casts import int_code
+
+        return int_code(col)
+    return col.try_cast(target)
+
+
+def infer_types(df: DataFrame, columns: Sequence[str] | None = None) -> tuple[DataFrame, dict[str, str]]:
+    """Promote text columns to booleans, integers, doubles or timestamps where every value fits.
+
+    One aggregate counts, per column and candidate type, the non-null values
+    that fail to convert; a column takes the narrowest type with no failures
+    and stays text otherwise.  Returns the converted frame and the chosen types.
+    """
+    text_cols = [f.name for f in df.schema.fields if f.dataType.simpleString() == "string" and (columns is None or f.name in columns)]
+    if not text_cols:
+        return df, {}
+    checks = []
+    for i, c in enumerate(text_cols):
+        col = F.col(f"`{c}`")
+        for t in PROMOTIONS:
+            checks.append(F.count_if(col.isNotNull() & _text_as(col, t).isNull()).alias(f"{i}_{t}"))
+        checks.append(F.count(col).alias(f"{i}_n"))
+    fails = df.agg(*checks).first()
+    chosen = {}
+    for i, c in enumerate(text_cols):
+        if fails[f"{i}_n"] == 0:
+            continue
+        for t in PROMOTIONS:
+            if fails[f"{i}_{t}"] == 0:
+                chosen[c] = t
+                break
+    out = df.select(*[
+        _text_as(F.col(f"`{f.name}`"), chosen[f.name]).alias(f.name) if f.name in chosen else F.col(f"`{f.name}`")
+        for f in df.schema.fields
+    ])
+    return out, chosen

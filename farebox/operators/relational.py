@@ -26,6 +26,14 @@ def project(df: DataFrame, columns: Sequence[Column | str] | Mapping[str, Column
     return df.select(*columns)
 
 
+def rename_columns(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
+    """Rename columns (``{old: new}``) to conform a foreign schema; unknown names are rejected."""
+    missing = [old for old in mapping if old not in df.columns]
+    if missing:
+        raise ValueError(f"columns to rename are missing: {missing}")
+    return df.withColumnsRenamed(dict(mapping))
+
+
 def add_constants(df: DataFrame, values: Mapping[str, object]) -> DataFrame:
     """Add literal columns such as a service tag or a default fee."""
     return df.withColumns({k: (v if isinstance(v, Column) else F.lit(v)) for k, v in values.items()})

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from farebox.operators.aggregate import avg_duration_minutes, min_max
 from farebox.operators.normalize import LOAD_ID, ROW_ID, evolve_schema, infer_json_field_types, stable_row_id, typed_json_fields
-from farebox.session import new_database
+from farebox.sinks.destination import Destination
 from farebox.sinks.merge import rows_equal_key, write_disposition
 from farebox.sinks.tables import create_table
 from farebox.sources.files import read_table
@@ -51,15 +51,6 @@ CURSOR_FIELD = "trip_dropoff_date_time"
 _SQL_TYPES = {"timestamp": "timestamp_ntz", "bigint": "bigint", "double": "double", "string": "string"}
 RIDES_DDL = ", ".join(f"{name} {_SQL_TYPES[t]}" for _, name, t in RIDE_FIELDS)
 
-HISTORY_TABLE = "_load_history"
-STATE_TABLE = "_cursor_state"
-HISTORY_DDL = (
-    "run_no int, load_id string, target string, target_run int, disposition string, "
-    "rows_loaded bigint, cursor_after timestamp_ntz, loaded_at timestamp"
-)
-STATE_DDL = "target string, cursor_field string, cursor_value timestamp_ntz, load_id string, run_no int"
-
-
 def listing_records(pages: DataFrame) -> DataFrame:
     """Records of the stored listings with their position (feed, page, index)."""
     return read_listing_records(pages)
@@ -74,46 +65,6 @@ def typed_rides(records: DataFrame, load_id: str | None = None, fields: Sequence
     return with_id.withColumn(LOAD_ID, F.lit(load_id)).drop("feed", "page_no", "record_idx")
 
 
-class Destination:
-    """A catalog database of loaded tables with load history and cursor state kept beside them."""
-
-    def __init__(self, spark: SparkSession, database: str | None = None):
-        self.spark = spark
-        self.db = database or new_database(spark, "rides_dest")
-        create_table(spark, self.t(HISTORY_TABLE), HISTORY_DDL)
-        create_table(spark, self.t(STATE_TABLE), STATE_DDL)
-
-    def t(self, name: str) -> str:
-        return f"{self.db}.{name}"
-
-    def history(self) -> DataFrame:
-        return self.spark.table(self.t(HISTORY_TABLE))
-
-    def _next_numbers(self, target: str) -> tuple[int, int]:
-        row = self.history().agg(
-            F.coalesce(F.max("run_no"), F.lit(0)).alias("run"),
-            F.count_if(F.col("target") == target).alias("target_runs"),
-        ).first()
-        return int(row["run"]) + 1, int(row["target_runs"]) + 1
-
-    def cursor(self, target: str, field: str):
-        """Stored cursor of ``target`` (the latest state row), or None."""
-        rows = (
-            self.spark.table(self.t(STATE_TABLE))
-            .where((F.col("target") == target) & (F.col("cursor_field") == field))
-            .orderBy(F.desc("run_no")).limit(1).collect()
-        )
-        return rows[0]["cursor_value"] if rows else None
-
-    def record(self, run_no: int, load_id: str, target: str, target_run: int, disposition: str, rows: int, cursor_after) -> None:
-        row = [(run_no, load_id, target, target_run, disposition, rows, cursor_after, dt.datetime.now(dt.timezone.utc))]
-        self.spark.createDataFrame(row, HISTORY_DDL).write.insertInto(self.t(HISTORY_TABLE))
-
-    def save_cursor(self, target: str, field: str, value, load_id: str, run_no: int) -> None:
-        row = [(target, field, value, load_id, run_no)]
-        self.spark.createDataFrame(row, STATE_DDL).write.insertInto(self.t(STATE_TABLE))
-
-
 def load_listing(dest: Destination, pages: DataFrame, target: str, disposition: str = "append") -> dict:
     """Load every listed record of stored pages into ``target`` with load lineage; record the run."""
     run_no, target_run = dest._next_numbers(target)

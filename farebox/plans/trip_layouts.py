@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from farebox.functions.casts import int_code, trim_ws
 from farebox.operators.inspect import describe_dataset, partition_stats, profile_table
-from farebox.operators.relational import filter_date_between, filter_timestamp_range
+from farebox.operators.relational import filter_date_between, filter_timestamp_range, rename_columns
 from farebox.plans.trip_models import load_zone_lookup
 from farebox.plans.trip_schemas import LEGACY_YELLOW_RENAMES, YELLOW_DDL
 from farebox.session import new_database, new_work_dir
@@ -110,7 +110,7 @@ def run_describe_trip_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def conform_legacy(legacy: DataFrame) -> DataFrame:
     """Legacy yellow rows renamed and typed into yellow's 18 raw columns, in yellow's order."""
-    renamed = legacy.withColumnsRenamed(LEGACY_YELLOW_RENAMES)
+    renamed = rename_columns(legacy, LEGACY_YELLOW_RENAMES)
     return renamed.select(
         "VendorID", "tpep_pickup_datetime", "tpep_dropoff_datetime", "passenger_count", "trip_distance",
         "RatecodeID", "store_and_fwd_flag", "PULocationID", "DOLocationID",
