@@ -11,7 +11,7 @@ import datetime as dt
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.operators.relational import bounded_broadcast
@@ -68,9 +68,8 @@ def check_freshness(df: DataFrame, column: str, max_age_hours: float, now: dt.da
 class DataTest:
     """A declared data test: the model and column it checks, and how to find failures.
 
-    ``failures`` returns a ``DataFrame`` of violations; ``count_column`` names a
-    column whose values are summed instead of counting rows (unused by default:
-    each violating row or value counts once).
+    ``failures`` returns a ``DataFrame`` of violations; each violating row (or
+    value, for uniqueness) counts once.
     """
 
     model: str
@@ -119,3 +118,42 @@ def enforce(report_rows: list) -> None:
     failed = [r for r in report_rows if r["severity"] == "error" and r["failures"] > 0]
     if failed:
         raise DataTestFailed([(r["model"], r["test"], r["column_name"], r["failures"]) for r in failed], report_rows)
+
+
+@dataclass
+class RowTest:
+    """A data test decided row by row: ``violates`` is true on a failing row."""
+
+    test: str
+    column_name: str
+    severity: str
+    violates: Column
+
+
+def fused_report(model: str, df: DataFrame, row_tests: Sequence[RowTest]) -> DataFrame:
+    """Report rows for many row-level tests of one model computed in a single aggregate pass."""
+    counts = df.agg(*[F.count_if(F.coalesce(t.violates, F.lit(False))).alias(f"t{i}") for i, t in enumerate(row_tests)])
+    stack = ", ".join(
+        f"'{t.test}', '{t.column_name}', '{t.severity}', t{i}" for i, t in enumerate(row_tests)
+    )
+    rows = counts.selectExpr(f"stack({len(row_tests)}, {stack}) AS (test, column_name, severity, failures)")
+    return rows.select(
+        F.lit(model).alias("model"), "test", "column_name", "severity", F.col("failures").cast("bigint").alias("failures"),
+        F.when(F.col("failures") == 0, F.lit("pass")).otherwise(F.col("severity")).alias("status"),
+    )
+
+
+def with_key_matches(df: DataFrame, columns: Sequence[str], parent: DataFrame, field: str) -> tuple[DataFrame, dict]:
+    """Join each of ``columns`` to the parent's keys (broadcast after a size check).
+
+    Returns the joined frame and, per column, the name of a flag column that is
+    true when the non-null value has no parent.
+    """
+    keys = bounded_broadcast(parent.select(F.col(field).alias("__k")).distinct())
+    out, flags = df, {}
+    for i, c in enumerate(columns):
+        k = f"__k{i}"
+        out = out.join(keys.withColumnRenamed("__k", k), F.col(c) == F.col(k), "left")
+        flags[c] = f"__missing{i}"
+        out = out.withColumn(flags[c], F.col(c).isNotNull() & F.col(k).isNull()).drop(k)
+    return out, flags

@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 from farebox.operators.quality import (
     DataTest,
     DataTestFailed,
+    RowTest,
+    fused_report,
+    with_key_matches,
     check_accepted_values,
     check_freshness,
     check_not_null,
@@ -69,18 +72,19 @@ def run_check_trip_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     return fresh.select(F.col("max_value").alias("max_pickup"), "age_hours", "status")
 
 
-def staging_tests(model: str, staged: DataFrame, lookup: DataFrame, dropoff_severity: str) -> list[DataTest]:
-    """The five declared tests of a staging model."""
-    return [
-        DataTest(model, "unique", "tripid", "warn", lambda: check_unique(staged, "tripid")),
-        DataTest(model, "not_null", "tripid", "warn", lambda: check_not_null(staged, "tripid")),
-        DataTest(model, "relationships", "pickup_locationid", "warn",
-                 lambda: check_relationships(staged, "pickup_locationid", lookup, "locationid")),
-        DataTest(model, "relationships", "dropoff_locationid", dropoff_severity,
-                 lambda: check_relationships(staged, "dropoff_locationid", lookup, "locationid")),
-        DataTest(model, "accepted_values", "payment_type", "warn",
-                 lambda: check_accepted_values(staged, "payment_type", ACCEPTED_PAYMENT_TYPES)),
+def staging_report(model: str, staged: DataFrame, lookup: DataFrame, dropoff_severity: str) -> DataFrame:
+    """The five declared tests of a staging model in two passes: row tests fused, then uniqueness."""
+    joined, missing = with_key_matches(staged, ["pickup_locationid", "dropoff_locationid"], lookup, "locationid")
+    row_tests = [
+        RowTest("not_null", "tripid", "warn", F.col("tripid").isNull()),
+        RowTest("relationships", "pickup_locationid", "warn", F.col(missing["pickup_locationid"])),
+        RowTest("relationships", "dropoff_locationid", dropoff_severity, F.col(missing["dropoff_locationid"])),
+        RowTest("accepted_values", "payment_type", "warn",
+                F.col("payment_type").isNotNull() & ~F.col("payment_type").isin(ACCEPTED_PAYMENT_TYPES)),
     ]
+    fused = fused_report(model, joined, row_tests)
+    unique = quality_report(staged.sparkSession, [DataTest(model, "unique", "tripid", "warn", lambda: check_unique(staged, "tripid"))])
+    return unique.unionByName(fused)
 
 
 def build_trip_models(spark: SparkSession, data_dir: str, database: str | None = None, raise_on_error: bool = True) -> dict:
@@ -95,7 +99,7 @@ def build_trip_models(spark: SparkSession, data_dir: str, database: str | None =
     raw = TripModels(spark, data_dir)
     lookup = materialize(load_zone_lookup(raw.raw("taxi_zones")), f"{db}.taxi_zone_lookup", "table")
     # Staging stays a view; it is persisted for the build because the fact
-    # table and ten tests all read it.
+    # table and the staging tests (two passes per model) all read it.
     stg_green = stg_green_trips(raw.raw("green_trips")).persist(StorageLevel.MEMORY_AND_DISK)
     stg_yellow = stg_yellow_trips(raw.raw("yellow_trips")).persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -104,13 +108,14 @@ def build_trip_models(spark: SparkSession, data_dir: str, database: str | None =
         zones = materialize(dim_zones(lookup), f"{db}.dim_zones", "table")
         fact = materialize(fact_trips(stg_green, stg_yellow, zones), f"{db}.fact_trips", "table")
         mart = materialize(monthly_zone_revenue(fact), f"{db}.monthly_zone_revenue", "table")
-        tests = (
-            staging_tests("stg_green_trips", stg_green, lookup, "error")
-            + staging_tests("stg_yellow_trips", stg_yellow, lookup, "warn")
-            + [DataTest("monthly_zone_revenue", "not_null", "revenue_monthly_total_amount", "error",
-                        lambda: check_not_null(mart, "revenue_monthly_total_amount"))]
+        mart_test = DataTest("monthly_zone_revenue", "not_null", "revenue_monthly_total_amount", "error",
+                             lambda: check_not_null(mart, "revenue_monthly_total_amount"))
+        report_df = (
+            staging_report("stg_green_trips", stg_green, lookup, "error")
+            .unionByName(staging_report("stg_yellow_trips", stg_yellow, lookup, "warn"))
+            .unionByName(quality_report(spark, [mart_test]))
         )
-        report = materialize(quality_report(spark, tests), f"{db}.data_test_report", "table")
+        report = materialize(report_df, f"{db}.data_test_report", "table")
         rows = [r.asDict() for r in report.collect()]
     finally:
         stg_green.unpersist()

@@ -60,7 +60,9 @@ def quarantine_anomalies(raw: DataFrame, out_dir: str) -> DataFrame:
     """
     spark = raw.sparkSession
     tagged = raw.withColumn("reason", anomaly_reason(raw))
-    tagged.write.mode("errorifexists").partitionBy("reason").parquet(f"{out_dir}/by_reason")
+    # Rebalance by reason: adaptive execution splits the large "clean" share across
+    # writers and packs rare reasons together, avoiding both skew and tiny files.
+    tagged.hint("rebalance", "reason").write.mode("errorifexists").partitionBy("reason").parquet(f"{out_dir}/by_reason")
     written = spark.read.parquet(f"{out_dir}/by_reason")
     return written.groupBy("filename", "reason").agg(F.count(F.lit(1)).alias("row_count"))
 
