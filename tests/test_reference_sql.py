@@ -6,7 +6,7 @@ import pytest
 
 from farebox.plans import api_rides, api_rides_sql, monthly_loads, monthly_loads_sql, nested_rides, nested_rides_sql
 from farebox.plans import products, trip_analytics, trip_analytics_sql, trip_checks, trip_layouts, trip_layouts_sql
-from farebox.plans import trip_models, trip_models_sql, trip_validation
+from farebox.plans import trip_kpis, trip_kpis_sql, trip_models, trip_models_sql, trip_validation
 from farebox.sinks import jdbc
 from oracle import assert_matches_sql
 
@@ -58,6 +58,8 @@ CASES = [
     (nested_rides.run_passenger_rating_by_vendor, nested_rides_sql.PASSENGER_RATING_BY_VENDOR_SQL),
     (products.run_product_records, nested_rides_sql.PRODUCT_RECORDS_SQL),
     (products.run_brand_avg_price, nested_rides_sql.BRAND_AVG_PRICE_SQL),
+    (trip_kpis.run_monthly_service_kpis, trip_kpis_sql.MONTHLY_SERVICE_KPIS_SQL),
+    (trip_kpis.run_daily_quality_summary, trip_kpis_sql.DAILY_QUALITY_SUMMARY_SQL),
     (jdbc.run_trip_counts_from_database, "SELECT filename, count(*) AS trips FROM yellow_trips GROUP BY filename"),
 ]
 
