@@ -1,78 +1,87 @@
 """Streaming ingestion of stored API pages, honouring each feed's end-of-listing page.
 
-Pages arrive as files in a watched folder.  A small per-feed state (the first
-empty page number and the page numbers already emitted) decides which pages
-belong to the listing; the state lives in the checkpoint.  Only that decision
-runs in Python: page bodies are parsed into typed rows by Spark afterwards,
-and the Parquet file sink commits each batch exactly once.
+Pages arrive as files in a watched folder; stream progress lives in the
+checkpoint.  The listing state - each feed's first empty page and the pages
+already emitted - is kept as small Spark tables beside the output, one folder
+per micro-batch.  A batch reads only the state of earlier batches and
+overwrites its own output and state folders, so a batch replayed after a stop
+gives the same rows and nothing is lost or repeated.  Everything runs as
+DataFrame operations: page bodies are parsed by Spark and never pass through
+Python.
 """
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from farebox.plans.api_rides import typed_rides
-from farebox.sources.pages import EMPTY_PAGE_RE, page_records
+from farebox.operators.relational import bounded_broadcast
+from farebox.plans.api_rides import RIDES_DDL, typed_rides
+from farebox.sources.pages import is_empty_page, page_records, unique_pages
+from farebox.streaming.trip_files import BATCH_COL, read_batches, write_batch
 
 PAGE_SCHEMA = "feed string, page_no bigint, fetched_at timestamp_ntz, body string"
-LISTED_SCHEMA = "feed string, page_no bigint, body string"
-FEED_STATE_SCHEMA = "end_page bigint, emitted array<bigint>"
-
-_EMPTY = re.compile(EMPTY_PAGE_RE)
-
-
-def _listed_pages(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Pages of one feed that belong to its listing and were not emitted before."""
-    end, emitted = (None, set())
-    if state.exists:
-        end_state, emitted_state = state.get
-        end = None if end_state is None or pd.isna(end_state) else int(end_state)
-        emitted = {int(p) for p in (emitted_state if emitted_state is not None else [])}
-    pages = pd.concat(list(batches), ignore_index=True) if batches else pd.DataFrame(columns=["page_no", "fetched_at", "body"])
-    pages = pages.sort_values(["fetched_at", "page_no"], kind="stable")
-    for no, body in zip(pages["page_no"], pages["body"]):
-        if body is not None and _EMPTY.match(body):
-            end = int(no) if end is None else min(end, int(no))
-    out_no, out_body = [], []
-    for no, body in zip(pages["page_no"], pages["body"]):
-        no = int(no)
-        if (end is not None and no >= end) or no in emitted:
-            continue
-        emitted.add(no)
-        out_no.append(no)
-        out_body.append(body)
-    state.update((end, sorted(emitted)))
-    yield pd.DataFrame({"feed": [key[0]] * len(out_no), "page_no": out_no, "body": out_body})
-
-
-def listed_page_stream(pages: DataFrame) -> DataFrame:
-    """Listing pages of a stream of stored pages (stateful per feed)."""
-    return pages.groupBy("feed").applyInPandasWithState(
-        _listed_pages, LISTED_SCHEMA, FEED_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+EMITTED_SCHEMA = f"feed string, page_no bigint, {BATCH_COL} bigint"
+ENDS_SCHEMA = f"feed string, end_page bigint, {BATCH_COL} bigint"
+ROWS_SCHEMA = f"{RIDES_DDL}, {BATCH_COL} bigint"
+
+
+def _state_dirs(out_dir: str) -> tuple[str, str]:
+    base = out_dir.rstrip("/")
+    return f"{base}_state/emitted", f"{base}_state/ends"
+
+
+def listed_new_pages(spark: SparkSession, batch: DataFrame, epoch_id: int, emitted_dir: str, ends_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Pages of a micro-batch that belong to their feed's listing and were not emitted before.
+
+    Returns those pages and the batch's end-page markers (one row per feed).
+    """
+    pages = unique_pages(batch)
+    batch_ends = pages.where(is_empty_page(F.col("body"))).groupBy("feed").agg(F.min("page_no").alias("end_page"))
+    prior_ends = read_batches(spark, ends_dir, ENDS_SCHEMA).where(F.col(BATCH_COL) < epoch_id).select("feed", "end_page")
+    ends = prior_ends.unionByName(batch_ends).groupBy("feed").agg(F.min("end_page").alias("end_page"))
+    listed = (
+        pages.join(bounded_broadcast(ends), "feed", "left")
+        .where(F.col("end_page").isNull() | (F.col("page_no") < F.col("end_page")))
+        .where(~is_empty_page(F.col("body")))
+        .drop("end_page")
     )
+    emitted = read_batches(spark, emitted_dir, EMITTED_SCHEMA).where(F.col(BATCH_COL) < epoch_id).select("feed", "page_no")
+    fresh = listed.join(emitted, ["feed", "page_no"], "left_anti")
+    return fresh, batch_ends
 
 
 def ingest_page_stream(spark: SparkSession, watch_dir: str, out_dir: str, checkpoint: str) -> None:
-    """Turn every stored page that has arrived into typed ride rows, then stop.
+    """Turn every stored page that has arrived into typed ride rows under ``out_dir``, then stop.
 
-    Runs as an ``availableNow`` stream writing Parquet to ``out_dir``.
+    Runs as an ``availableNow`` stream, one file per micro-batch.
     """
+    emitted_dir, ends_dir = _state_dirs(out_dir)
+
+    def handle(batch: DataFrame, epoch_id: int) -> None:
+        batch.persist()
+        try:
+            fresh, batch_ends = listed_new_pages(spark, batch, epoch_id, emitted_dir, ends_dir)
+            fresh = fresh.persist()
+            try:
+                write_batch(typed_rides(page_records(fresh)), out_dir, epoch_id)
+                write_batch(fresh.select("feed", "page_no"), emitted_dir, epoch_id)
+                write_batch(batch_ends, ends_dir, epoch_id)
+            finally:
+                fresh.unpersist()
+        finally:
+            batch.unpersist()
+
     pages = spark.readStream.schema(PAGE_SCHEMA).option("maxFilesPerTrigger", 1).parquet(watch_dir)
-    rows = typed_rides(page_records(listed_page_stream(pages)))
     query = (
-        rows.writeStream.format("parquet").option("path", out_dir)
-        .option("checkpointLocation", checkpoint).outputMode("append")
-        .trigger(availableNow=True).start()
+        pages.writeStream.foreachBatch(handle)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
     )
     query.awaitTermination()
 
 
 def ingested_page_rows(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Rows committed by :func:`ingest_page_stream`."""
-    return spark.read.parquet(out_dir)
+    """Rows committed by :func:`ingest_page_stream`, without the batch column."""
+    return read_batches(spark, out_dir, ROWS_SCHEMA).drop(BATCH_COL)
