@@ -61,6 +61,7 @@ def weighted_pagerank(
             F.when(F.col("kind") == "sink", F.col("r")).otherwise(0.0).alias("lost"),
         )
         per_node = emitted.groupBy("dst").agg(F.sum("c").alias("c"), F.sum("old").alias("old"), F.sum("lost").alias("lost"))
+        # A global aggregate: exactly one row, so broadcasting it is bounded.
         lost_total = per_node.agg(F.sum("lost").alias("lost_total")).withColumn("k", F.lit(1))
         new = (
             per_node.where(F.col("dst").isNotNull()).withColumn("k", F.lit(1))

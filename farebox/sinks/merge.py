@@ -31,7 +31,8 @@ def _target_keys(spark: SparkSession, table: str, key: str, prune_col: str | Non
         if any(v is None for v in prune_values):
             cond = cond | F.col(prune_col).isNull()
         target = target.where(cond)
-    return target.select(key)
+    # Distinct keys: a key repeated many times in the target cannot skew the lookup side.
+    return target.select(key).distinct()
 
 
 def batch_prune_values(batch: DataFrame, prune_col: str) -> list:
