@@ -53,9 +53,23 @@ def is_int_code_or_null(c: Column | str) -> Column:
     return col.isNull() | int_code(col).isNotNull()
 
 
-def parse_timestamp(c: Column | str, fmt: str = "yyyy-MM-dd HH:mm:ss") -> Column:
-    """Parse text such as ``2024-01-01 10:11:12`` into a ``timestamp_ntz``; bad text is null."""
-    return F.try_to_timestamp(_col(c), F.lit(fmt)).cast("timestamp_ntz")
+# ``yyyy-MM-dd HH:mm:ss`` with optional fraction of a second, parts captured.
+_TS_TEXT = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2}(?:\.\d{1,6})?)$"
+
+
+def parse_timestamp(c: Column | str) -> Column:
+    """Parse text such as ``2024-01-01 10:11:12`` into a ``timestamp_ntz``; bad text is null.
+
+    The value is assembled from its parts, so no time zone is involved: a wall
+    clock that does not exist in the session's zone (a daylight-saving gap)
+    is kept as written, and an impossible date such as 30 February is null.
+    """
+    col = _col(c)
+    part = [F.regexp_extract(col, _TS_TEXT, i) for i in range(1, 7)]
+    made = F.try_make_timestamp_ntz(
+        *[p.cast("int") for p in part[:5]], part[5].cast("decimal(8,6)")
+    )
+    return F.when(col.rlike(_TS_TEXT), made)
 
 
 def coalesce_default(c: Column | str, value) -> Column:

@@ -14,6 +14,16 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def ntz_literal(value) -> Column:
+    """A zone-less timestamp literal from a ``datetime`` or ``yyyy-MM-dd HH:mm:ss`` text.
+
+    Built from text, so neither the Python process's nor the session's time
+    zone can shift the wall-clock value.
+    """
+    text = value.isoformat(sep=" ") if hasattr(value, "isoformat") else str(value)
+    return F.lit(text).cast("timestamp_ntz")
+
+
 def day_of(c: Column | str) -> Column:
     """Calendar date of a timestamp."""
     return F.to_date(_col(c))
@@ -61,8 +71,10 @@ def weekday_monday1(c: Column | str) -> Column:
 
 def assemble_timestamp(date: Column | str, time: Column | str) -> Column:
     """Timestamp from a date part and a ``HH:mm:ss`` time part."""
+    from farebox.functions.casts import parse_timestamp
+
     text = F.concat_ws(" ", F.date_format(_col(date), "yyyy-MM-dd"), _col(time).cast("string"))
-    return F.try_to_timestamp(text, F.lit("yyyy-MM-dd HH:mm:ss")).cast("timestamp_ntz")
+    return parse_timestamp(text)
 
 
 def from_unix_seconds(c: Column | str) -> Column:

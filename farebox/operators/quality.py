@@ -14,6 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farebox.functions.time import ntz_literal
+
 from farebox.operators.relational import bounded_broadcast
 
 
@@ -54,7 +56,7 @@ def check_positive_values(df: DataFrame, column: str) -> DataFrame:
 
 def check_freshness(df: DataFrame, column: str, max_age_hours: float, now: dt.datetime) -> DataFrame:
     """One row: newest value, its age in hours at ``now`` and ``pass``/``error``."""
-    now_c = F.lit(now).cast("timestamp_ntz")
+    now_c = ntz_literal(now)
     newest = df.agg(F.max(column).alias("max_value"))
     age = F.timestamp_diff("MICROSECOND", F.col("max_value"), now_c).cast("double") / F.lit(3_600_000_000.0)
     return newest.select(

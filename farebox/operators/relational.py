@@ -12,7 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farebox.functions.time import day_of
+from farebox.functions.time import day_of, ntz_literal
 
 # Largest dimension (rows) that a join may broadcast after its size is checked.
 BROADCAST_ROW_LIMIT = 2_000_000
@@ -83,8 +83,8 @@ def filter_timestamp_range(df: DataFrame, ts_col: str, lo, hi, day_col: str | No
     if day_col is not None:
         out = out.where(F.col(day_col).between(F.lit(lo_ts.date()), F.lit(hi_ts.date())))
     ts = F.col(ts_col)
-    lo_c = F.lit(lo_ts).cast("timestamp_ntz")
-    hi_c = F.lit(hi_ts).cast("timestamp_ntz")
+    lo_c = ntz_literal(lo_ts)
+    hi_c = ntz_literal(hi_ts)
     return out.where((ts >= lo_c) & (ts <= hi_c))
 
 

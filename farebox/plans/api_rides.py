@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from farebox.functions.time import ntz_literal
+
 from farebox.operators.aggregate import avg_duration_minutes, min_max
 from farebox.operators.normalize import LOAD_ID, ROW_ID, evolve_schema, infer_json_field_types, stable_row_id, typed_json_fields
 from farebox.operators.relational import bounded_broadcast
@@ -91,7 +93,7 @@ def incremental_load(dest: Destination, pages: DataFrame, target: str, initial,
     create_table(spark, dest.t(target), RIDES_DDL + f", {LOAD_ID} string")
     cursor = dest.cursor(target, field)
     start = cursor if cursor is not None else initial
-    start_c = F.lit(start).cast("timestamp_ntz")
+    start_c = ntz_literal(start)
     candidates = typed_rides(listing_records(pages)).where(F.col(field) >= start_c).dropDuplicates(RIDE_COLUMNS)
     loaded_at_boundary = spark.table(dest.t(target)).where(F.col(field) >= start_c).select(
         rows_equal_key(RIDE_COLUMNS).alias("__k")

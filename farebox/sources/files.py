@@ -131,7 +131,7 @@ def _typed_text(field: StructField):
     if field.dataType.simpleString() == "string":
         return text.alias(field.name)
     if field.dataType.simpleString() in ("timestamp_ntz", "timestamp"):
-        parsed = F.to_timestamp(text, CSV_TIMESTAMP_FORMAT).cast(field.dataType)
+        parsed = F.to_timestamp_ntz(text, F.lit(CSV_TIMESTAMP_FORMAT)).cast(field.dataType)
         return F.when(text != "", parsed).alias(field.name)
     return F.when(text != "", strict_cast(text, field.dataType)).alias(field.name)
 

@@ -147,6 +147,21 @@ def test_month_start_ignores_session_time_zone(spark):
     assert got == dt.datetime(2024, 3, 1)
 
 
+def test_text_timestamps_keep_wall_clock_in_any_session_zone(spark):
+    from farebox.functions.casts import parse_timestamp
+    from farebox.functions.time import ntz_literal
+
+    df = spark.createDataFrame([("2024-03-10 02:30:00",), ("2024-02-30 10:00:00",), ("2024-01-01 10:00:00.25",)], "t string")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        got = [r[0] for r in df.select(parse_timestamp("t")).collect()]
+        lit = df.select(ntz_literal(dt.datetime(2024, 3, 10, 2, 30))).first()[0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert got == [dt.datetime(2024, 3, 10, 2, 30), None, dt.datetime(2024, 1, 1, 10, 0, 0, 250000)]
+    assert lit == dt.datetime(2024, 3, 10, 2, 30)
+
+
 def test_absent_brand_is_na_and_json_null_stays_null(spark):
     body = json.dumps({"products": [{"id": 1, "price": 2.5}, {"id": 2, "brand": None, "price": 3.0}, {"id": 3, "brand": "X"}]})
     docs = spark.createDataFrame([(1, T0, body), (2, T0, json.dumps({"products": []}))], "doc_id bigint, fetched_at timestamp_ntz, body string")
