@@ -60,7 +60,8 @@ CASES = [
     (products.run_brand_avg_price, nested_rides_sql.BRAND_AVG_PRICE_SQL),
     (trip_kpis.run_monthly_service_kpis, trip_kpis_sql.MONTHLY_SERVICE_KPIS_SQL),
     (trip_kpis.run_daily_quality_summary, trip_kpis_sql.DAILY_QUALITY_SUMMARY_SQL),
-    (jdbc.run_trip_counts_from_database, "SELECT filename, count(*) AS trips FROM yellow_trips GROUP BY filename"),
+    (jdbc.run_trip_counts_from_database, jdbc.TRIPS_PER_FILE_SQL),
+    (jdbc.run_trips_to_database, jdbc.YELLOW_ROWS_SQL),
 ]
 
 
