@@ -8,16 +8,42 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every farebox job relies on: adaptive execution (coalescing, skew
-# splitting), UTC session time and no web UI.
+# splitting, rebalanced writes), 256 MB scan splits and shuffle targets, UTC
+# session time and no web UI.
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
 }
 
+# Target bytes of one shuffle partition when sizing a job from its input.
+PARTITION_TARGET_BYTES = 256 * 1024 * 1024
+
+
+def shuffle_partitions_for(input_bytes: int, total_cores: int) -> int:
+    """Initial shuffle partitions for an input of ``input_bytes`` on ``total_cores`` cores.
+
+    Enough partitions that each holds about 256 MB of input, and at least three
+    waves of tasks; adaptive execution then coalesces the small ones.  For
+    100 TB on 8,000 cores this gives about 400,000 partitions.
+    """
+    by_size = -(-int(input_bytes) // PARTITION_TARGET_BYTES)
+    return max(3 * int(total_cores), by_size, 1)
+
+
+def size_shuffles(spark: SparkSession, input_bytes: int) -> int:
+    """Set the session's initial shuffle partitions for a job reading ``input_bytes``."""
+    n = shuffle_partitions_for(input_bytes, spark.sparkContext.defaultParallelism)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.initialPartitionNum", str(n))
+    spark.conf.set("spark.sql.shuffle.partitions", str(n))
+    return n
+
 
 def build_session(master: str | None = None, app_name: str = "farebox", conf: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the library's defaults plus ``conf``."""
