@@ -8,7 +8,8 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every farebox job relies on: adaptive execution (coalescing, skew
-# splitting, rebalanced writes), 256 MB scan splits and shuffle targets, UTC
+# splitting, rebalanced writes), 256 MB scan splits and shuffle targets, zstd
+# Parquet, streaming state kept in RocksDB rather than the executor heap, UTC
 # session time and no web UI.
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -17,6 +18,9 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.parquet.compression.codec": "zstd",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
