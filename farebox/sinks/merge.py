@@ -23,7 +23,8 @@ def _rows_appended(df: DataFrame, table: str) -> int:
     return int(obs.get["rows"])
 
 
-def _target_keys(spark: SparkSession, table: str, key: str, prune_col: str | None, prune_values: list | None) -> DataFrame:
+def target_keys(spark: SparkSession, table: str, key: str, prune_col: str | None, prune_values: list | None) -> DataFrame:
+    """Distinct keys of ``table``, read only from the partitions in ``prune_values`` when given."""
     target = spark.table(table)
     if prune_col is not None and prune_values is not None:
         known = [v for v in prune_values if v is not None]
@@ -57,7 +58,7 @@ def merge_insert_only(
     """
     spark = batch.sparkSession
     values = batch_prune_values(batch, prune_col) if prune_col else None
-    keys = _target_keys(spark, table, key, prune_col, values)
+    keys = target_keys(spark, table, key, prune_col, values)
     fresh = batch.join(keys, key, "left_anti")
     return _rows_appended(fresh, table)
 
@@ -84,7 +85,7 @@ def merge_files_insert_only(
     """Load several files in one job with the insert-only rule, earliest file winning a shared key."""
     spark = batch.sparkSession
     values = batch_prune_values(batch, prune_col) if prune_col else None
-    keys = _target_keys(spark, table, key, prune_col, values)
+    keys = target_keys(spark, table, key, prune_col, values)
     fresh = first_file_rows(batch, key, order_col).join(keys, key, "left_anti")
     return _rows_appended(fresh, table)
 
