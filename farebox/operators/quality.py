@@ -90,9 +90,6 @@ class DataTestFailed(RuntimeError):
         self.report = report
 
 
-REPORT_SCHEMA = "model string, test string, column_name string, severity string, failures bigint, status string"
-
-
 def quality_report(spark: SparkSession, tests: Sequence[DataTest]) -> DataFrame:
     """Run ``tests`` and return one row per test with its failure count and status.
 

@@ -1,7 +1,7 @@
 """Trip models: staging, zone dimension, trip fact and monthly revenue mart.
 
 Raw trip files -> ``stg_*_trips`` (drop null vendors, one row per vendor and
-pickup second, typed and decoded) -> ``fact_trips`` (both services, known zones,
+pickup time, typed and decoded) -> ``fact_trips`` (both services, known zones,
 zone names) -> ``monthly_zone_revenue`` (sums and means per zone name, month and
 service).  Catalyst sees one plan: two dedupe aggregates, two broadcast zone
 joins and one final aggregate.
@@ -19,6 +19,7 @@ from farebox.functions.text import replace_text
 from farebox.functions.time import month_start
 from farebox.operators.aggregate import exact_mean
 from farebox.operators.relational import dedupe_by_key, filter_not_null, join_dimension, test_run_limit
+from farebox.plans.trip_schemas import SERVICE_TIMES
 from farebox.sources.files import read_table
 
 STAGING_COLUMNS = [
@@ -40,15 +41,9 @@ FACT_COLUMNS = [
 # Amount columns of the staging models, all decimal(18,2).
 AMOUNTS = ["fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount", "ehail_fee", "improvement_surcharge", "total_amount"]
 
-# Fields per service that differ from the common raw names.
-_SERVICE_TIMES = {
-    "yellow": ("tpep_pickup_datetime", "tpep_dropoff_datetime"),
-    "green": ("lpep_pickup_datetime", "lpep_dropoff_datetime"),
-}
-
 
 def _stage(raw: DataFrame, service: str, is_test_run: bool = False) -> DataFrame:
-    pickup, dropoff = _SERVICE_TIMES[service]
+    pickup, dropoff = SERVICE_TIMES[service]
     raw_cols = [c for c in raw.columns if c != "filename"]
     kept = filter_not_null(raw.select(*raw_cols), "VendorID")
     one_per_trip = dedupe_by_key(kept, ["VendorID", pickup])
