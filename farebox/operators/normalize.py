@@ -157,15 +157,17 @@ def infer_json_field_types(records: DataFrame, record_col: str = "record") -> Da
 
 def typed_json_fields(records: DataFrame, fields: Sequence[tuple[str, str, str]], record_col: str = "record",
                       keep: Sequence[str] = ()) -> DataFrame:
-    """Typed columns from JSON object texts: ``fields`` lists (source key, column name, type).
+    """Typed columns from JSON records: ``fields`` lists (source key, column name, type).
 
-    Types: ``timestamp`` (``yyyy-MM-dd HH:mm:ss`` text, zone-less), ``bigint``
-    (integral numbers and digit strings), ``double`` and ``string`` (as given).
-    An absent key or JSON null gives null.
+    ``record_col`` holds either the record's JSON text or its fields already
+    parsed into a text map.  Types: ``timestamp`` (``yyyy-MM-dd HH:mm:ss``
+    text, zone-less), ``bigint`` (integral numbers and digit strings),
+    ``double`` and ``string`` (as given).  An absent key or JSON null gives null.
     """
     from farebox.functions.casts import int_code, parse_timestamp
 
-    m = F.from_json(F.col(record_col), "map<string,string>")
+    is_map = records.schema[record_col].dataType.typeName() == "map"
+    m = F.col(record_col) if is_map else F.from_json(F.col(record_col), "map<string,string>")
     with_map = records.withColumn("__m", m)
     cols = [F.col(c) for c in keep]
     for key, name, dtype in fields:

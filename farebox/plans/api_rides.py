@@ -25,7 +25,7 @@ from farebox.sinks.destination import Destination
 from farebox.sinks.merge import rows_equal_key, write_disposition
 from farebox.sinks.tables import create_table
 from farebox.sources.files import read_table
-from farebox.sources.pages import read_listing_records
+from farebox.sources.pages import read_listing_record_maps, read_listing_records
 
 # Fields of an API ride record: source key, column name, type.  Column order is
 # the sorted order of the source keys.
@@ -59,9 +59,18 @@ def listing_records(pages: DataFrame) -> DataFrame:
     return read_listing_records(pages)
 
 
+def listing_record_maps(pages: DataFrame) -> DataFrame:
+    """Records of the stored listings as field maps, each page body parsed once."""
+    return read_listing_record_maps(pages)
+
+
 def typed_rides(records: DataFrame, load_id: str | None = None, fields: Sequence = RIDE_FIELDS) -> DataFrame:
-    """Typed ride rows; with ``load_id``, plus ``_load_id`` and a position-based ``_row_id``."""
-    typed = typed_json_fields(records, fields, keep=["feed", "page_no", "record_idx"])
+    """Typed ride rows; with ``load_id``, plus ``_load_id`` and a position-based ``_row_id``.
+
+    ``records`` carries either ``record`` (JSON text) or ``fields`` (a text map).
+    """
+    col = "fields" if "fields" in records.columns else "record"
+    typed = typed_json_fields(records, fields, record_col=col, keep=["feed", "page_no", "record_idx"])
     if load_id is None:
         return typed.drop("feed", "page_no", "record_idx")
     with_id = stable_row_id(typed, position_cols=["feed", "page_no", "record_idx"])
@@ -72,7 +81,7 @@ def load_listing(dest: Destination, pages: DataFrame, target: str, disposition:
     """Load every listed record of stored pages into ``target`` with load lineage; record the run."""
     run_no, target_run = dest._next_numbers(target)
     load_id = f"{run_no:06d}-{uuid.uuid4().hex[:8]}"
-    rows = typed_rides(listing_records(pages), load_id)
+    rows = typed_rides(listing_record_maps(pages), load_id)
     create_table(dest.spark, dest.t(target), RIDES_DDL + f", {LOAD_ID} string, {ROW_ID} string")
     written = write_disposition(rows, dest.t(target), disposition)
     dest.record(run_no, load_id, target, target_run, disposition, written, None)
@@ -94,7 +103,7 @@ def incremental_load(dest: Destination, pages: DataFrame, target: str, initial,
     cursor = dest.cursor(target, field)
     start = cursor if cursor is not None else initial
     start_c = ntz_literal(start)
-    candidates = typed_rides(listing_records(pages)).where(F.col(field) >= start_c).dropDuplicates(RIDE_COLUMNS)
+    candidates = typed_rides(listing_record_maps(pages)).where(F.col(field) >= start_c).dropDuplicates(RIDE_COLUMNS)
     loaded_at_boundary = spark.table(dest.t(target)).where(F.col(field) >= start_c).select(
         rows_equal_key(RIDE_COLUMNS).alias("__k")
     )
@@ -161,12 +170,12 @@ def run_ride_field_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_ride_cursor_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = typed_rides(listing_records(read_table(spark, data_dir, "ride_pages")))
+    rows = typed_rides(listing_record_maps(read_table(spark, data_dir, "ride_pages")))
     return min_max(rows, CURSOR_FIELD, "min_dropoff", "max_dropoff")
 
 
 def run_avg_ride_duration_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = typed_rides(listing_records(read_table(spark, data_dir, "ride_pages")))
+    rows = typed_rides(listing_record_maps(read_table(spark, data_dir, "ride_pages")))
     return avg_duration_minutes(rows, "trip_pickup_date_time", "trip_dropoff_date_time")
 
 

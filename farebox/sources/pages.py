@@ -70,11 +70,26 @@ def page_records(pages: DataFrame, feed: str = "feed", page_no: str = "page_no")
     return pages.select(feed, page_no, F.posexplode(arr).alias("record_idx", "record"))
 
 
+def page_record_maps(pages: DataFrame, feed: str = "feed", page_no: str = "page_no") -> DataFrame:
+    """One row per record with its fields as a text map: ``feed, page_no, record_idx, fields``.
+
+    Each body is parsed once, straight into maps of field text (numbers keep
+    their written form); a body that is not a JSON array fails the job.
+    """
+    arr = F.from_json(F.col("body"), "array<map<string,string>>", {"mode": "FAILFAST"})
+    return pages.select(feed, page_no, F.posexplode(arr).alias("record_idx", "fields"))
+
+
 def read_listing_records(pages: DataFrame) -> DataFrame:
-    """Records of the listings in stored pages, one row per record (a record served twice gives two rows)."""
+    """Records of the listings in stored pages as JSON text, one row per record."""
     return page_records(listing_pages(pages))
 
 
+def read_listing_record_maps(pages: DataFrame) -> DataFrame:
+    """Records of the listings in stored pages as field maps, one row per record."""
+    return page_record_maps(listing_pages(pages))
+
+
 class PagedJsonReader:
     """Read numbered pages from a caller-supplied ``fetch(page_no) -> JSON text`` until an empty page.
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from farebox.operators.relational import bounded_broadcast
 from farebox.plans.api_rides import RIDES_DDL, typed_rides
-from farebox.sources.pages import is_empty_page, page_records, unique_pages
+from farebox.sources.pages import is_empty_page, page_record_maps, unique_pages
 from farebox.streaming.trip_files import BATCH_COL, read_batches, write_batch
 
 PAGE_SCHEMA = "feed string, page_no bigint, fetched_at timestamp_ntz, body string"
@@ -64,7 +64,7 @@ def ingest_page_stream(spark: SparkSession, watch_dir: str, out_dir: str, checkp
             fresh, batch_ends = listed_new_pages(spark, batch, epoch_id, emitted_dir, ends_dir)
             fresh = fresh.persist()
             try:
-                write_batch(typed_rides(page_records(fresh)), out_dir, epoch_id)
+                write_batch(typed_rides(page_record_maps(fresh)), out_dir, epoch_id)
                 write_batch(fresh.select("feed", "page_no"), emitted_dir, epoch_id)
                 write_batch(batch_ends, ends_dir, epoch_id)
             finally:
