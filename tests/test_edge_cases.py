@@ -177,6 +177,7 @@ def test_union_by_name_aligns_columns(spark):
 
 def test_csv_surplus_value_fails_strict_and_is_ignored_by_external_table(spark, scratch):
     path = f"{scratch}/t.csv"
+    # Made-up CSV for the test: one line with a surplus value, one line cut short.
     with open(path, "w") as f:
         f.write("a,b,c\n1,x,2024-01-01 00:00:00\n2,y,2024-01-02 00:00:00,extra\n3,z\n")
     schema = "a bigint, b string, c timestamp_ntz"

@@ -41,6 +41,7 @@ def test_in_memory_records_and_external_parquet(spark, scratch):
 
 
 def test_seed_keeps_text_and_casts_overrides(spark, scratch):
+    # Made-up lookup rows for the test, quoted with CRLF line ends.
     with open(f"{scratch}/zones.csv", "w") as f:
         f.write('"LocationID","Borough","Zone","service_zone"\r\n"1","EWR","Newark Airport","EWR"\r\n"264","Unknown","NA","N/A"\r\n')
     db = new_database(spark, "seed")
