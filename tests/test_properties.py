@@ -113,3 +113,18 @@ def test_incremental_rerun_loads_nothing_and_history_is_ordered(spark, sf001):
 
 def test_monthly_load_reruns_are_rejected_when_they_insert(spark, sf001):
     assert monthly_loads.run_monthly_load_green(spark, sf001).count() > 0
+
+
+def test_model_build_fails_on_error_tests_after_writing_report(spark, sf001):
+    import pytest
+
+    from farebox.operators.quality import DataTestFailed
+    from farebox.plans.trip_checks import build_trip_models
+
+    db = new_database(spark, "prop_build")
+    with pytest.raises(DataTestFailed) as failed:
+        build_trip_models(spark, sf001, database=db)
+    assert ("stg_green_trips", "relationships", "dropoff_locationid", 1) in failed.value.failed
+    report = spark.table(f"{db}.data_test_report").collect()
+    assert len(report) == 11
+    assert spark.table(f"{db}.fact_trips").count() > 0

@@ -138,3 +138,17 @@ def test_document_pipeline_dispositions(spark, scratch):
     assert {k["_parent_id"] for k in kids} == {root["h1"]["_row_id"]}
     history = dest.history().orderBy("run_no").collect()
     assert [h["disposition"] for h in history] == ["append", "append", "replace", "replace", "merge", "merge"]
+
+
+def test_document_pipeline_cursor_loads_only_newer_documents(spark, scratch):
+    t = dt.datetime(2024, 1, 1)
+    # Made-up rides with invented passenger names.
+    old = [("h1", "VTS", ("a", "b"), [("Ann", 4.0)], t)]
+    new = [("h1", "VTS", ("a", "b"), [("Ann", 4.0)], t), ("h2", "VTS", ("c", "d"), [("Bo", 3.0)], t + dt.timedelta(days=1))]
+    dest = Destination(spark)
+    first = ingest_documents(dest, _docs(spark, f"{scratch}/c1", old), "rides_c", "append", cursor_col="updated_at")
+    second = ingest_documents(dest, _docs(spark, f"{scratch}/c2", new), "rides_c", "append", cursor_col="updated_at")
+    assert first["cursor_after"] == t and second["cursor_after"] == t + dt.timedelta(days=1)
+    # The cursor is inclusive: h1 arrives again at the cursor but was loaded already.
+    assert sorted(r["record_hash"] for r in loaded_root(dest, "rides_c").collect()) == ["h1", "h2"]
+    assert spark.table(dest.t("rides_c__passengers")).count() == 2
