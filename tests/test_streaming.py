@@ -10,7 +10,13 @@ from pyspark.sql.streaming import StreamingQueryException
 
 from farebox.plans.trip_schemas import YELLOW_DDL
 from farebox.streaming.pages import PAGE_SCHEMA, ingest_page_stream, ingested_page_rows
-from farebox.streaming.trip_files import current_hourly_zone_counts, ingest_new_files, ingested_rows, maintain_hourly_zone_counts
+from farebox.streaming.trip_files import (
+    compact_hourly_zone_counts,
+    current_hourly_zone_counts,
+    ingest_new_files,
+    ingested_rows,
+    maintain_hourly_zone_counts,
+)
 
 T0 = dt.datetime(2024, 1, 31, 23, 30, 0, 123456)
 
@@ -81,6 +87,10 @@ def test_file_stream_loads_each_file_once_across_a_stop(spark, scratch):
     assert counts[(dt.datetime(2024, 1, 31, 23), "161")] == 3
     assert counts[(dt.datetime(2024, 1, 31, 23), None)] == 1
     assert counts[(dt.datetime(2024, 2, 1, 23), " 161")] == 1
+    snapshots = f"{scratch}/counts-snapshots"
+    compact_hourly_zone_counts(spark, counts_dir, snapshots)
+    compacted = {(r["window_start"], r["PULocationID"]): r["trips"] for r in current_hourly_zone_counts(spark, counts_dir, snapshots).collect()}
+    assert compacted == counts
 
 
 def _record(i):
