@@ -152,3 +152,16 @@ def test_document_pipeline_cursor_loads_only_newer_documents(spark, scratch):
     # The cursor is inclusive: h1 arrives again at the cursor but was loaded already.
     assert sorted(r["record_hash"] for r in loaded_root(dest, "rides_c").collect()) == ["h1", "h2"]
     assert spark.table(dest.t("rides_c__passengers")).count() == 2
+
+
+def test_jdbc_round_trip_with_partitioned_read(spark):
+    from farebox.sinks.jdbc import read_jdbc_query, read_jdbc_table, session_jdbc_url, write_jdbc
+
+    url = session_jdbc_url(spark)
+    df = spark.range(1000).select(F.col("id").alias("n"), (F.col("id") % 7).cast("string").alias("k"))
+    write_jdbc(df, url, "numbers", "overwrite", batch_rows=100)
+    back = read_jdbc_table(spark, url, "numbers", partition_column="n", lower_bound=0, upper_bound=1000, num_partitions=4)
+    assert back.rdd.getNumPartitions() == 4 and back.count() == 1000
+    assert set(back.columns) == {"n", "k"}
+    total = read_jdbc_query(spark, url, 'SELECT COUNT(*) AS "c" FROM numbers').first()["c"]
+    assert int(total) == 1000
