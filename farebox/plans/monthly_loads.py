@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -191,7 +191,7 @@ def late_rows_report(raw: DataFrame, service: str = "yellow") -> DataFrame:
     """Per monthly file: rows, late rows, rows re-sent from an earlier file and in-file repeats.
 
     Rows are first counted per (fingerprint, file) with map-side combining, so
-    the per-fingerprint step sees at most one row per file.
+    the per-fingerprint window sees at most one row per file.
     """
     pickup = SERVICE_TIMES[service][0]
     fid = row_fingerprint_hex(fingerprint_parts(service))
@@ -200,8 +200,9 @@ def late_rows_report(raw: DataFrame, service: str = "yellow") -> DataFrame:
         F.count(F.lit(1)).alias("n"),
         F.count_if(month_start_date(pickup) < fm).alias("late"),
     ).withColumn("fm", file_month("filename"))
-    first = per_fp_file.groupBy("fp").agg(F.min("fm").alias("first_fm"))
-    flagged = per_fp_file.join(first, "fp")
+    # At most one row per file remains for each fingerprint, so the window's
+    # groups are bounded by the number of files.
+    flagged = per_fp_file.withColumn("first_fm", F.min("fm").over(Window.partitionBy("fp")))
     return flagged.groupBy("filename").agg(
         F.sum("n").cast("bigint").alias("row_count"),
         F.sum("late").cast("bigint").alias("late_rows"),
