@@ -9,7 +9,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farebox.functions.time import day_of, ntz_literal
@@ -134,20 +134,17 @@ def dedupe_by_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str] |
     """Keep one row per key: the first in ascending order of ``order_by``.
 
     ``order_by`` defaults to all other columns in their order, nulls first and
-    text by code point, which makes the winner deterministic under any
-    partitioning.  The choice is a ``min`` over a struct, an aggregate with a
-    map-side partial step, so a hot key is reduced before the shuffle instead of
-    landing whole in one window task.
+    text by code point; any remaining columns break ties, so the winner is
+    deterministic under any partitioning.  ``row_number() = 1`` lets Spark
+    apply the group limit inside each task before the shuffle, so a hot key
+    arrives at its reducer as one row per map task, never whole.
     """
     keys = list(keys)
     others = [c for c in df.columns if c not in keys]
     order = list(order_by) if order_by is not None else others
     rest = [c for c in others if c not in order]
-    packed = F.struct(*[F.col(c).alias(f"o{i}") for i, c in enumerate(order)], *[F.col(c).alias(f"r{i}") for i, c in enumerate(rest)])
-    best = df.groupBy(*keys).agg(F.min(packed).alias("__best"))
-    cols = {c: F.col(f"__best.o{i}") for i, c in enumerate(order)}
-    cols.update({c: F.col(f"__best.r{i}") for i, c in enumerate(rest)})
-    return best.select(*[F.col(c) if c in keys else cols[c].alias(c) for c in df.columns])
+    w = Window.partitionBy(*keys).orderBy(*[F.col(c).asc_nulls_first() for c in order + rest])
+    return df.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") == 1).drop("__rn")
 
 
 def latest_by_key(df: DataFrame, keys: Sequence[str], version_col: str) -> DataFrame:
