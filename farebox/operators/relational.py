@@ -148,14 +148,16 @@ def dedupe_by_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str] |
 
 
 def latest_by_key(df: DataFrame, keys: Sequence[str], version_col: str) -> DataFrame:
-    """Keep the row with the largest ``version_col`` per key (ties broken by the other columns)."""
+    """Keep the row with the largest ``version_col`` per key; ties go to the largest other values.
+
+    Like :func:`dedupe_by_key`, the group limit runs inside each task before
+    the shuffle.
+    """
     keys = list(keys)
     others = [c for c in df.columns if c not in keys and c != version_col]
-    packed = F.struct(F.col(version_col).alias("v"), *[F.col(c).alias(f"c{i}") for i, c in enumerate(others)])
-    best = df.groupBy(*keys).agg(F.max(packed).alias("__best"))
-    mapping = {version_col: F.col("__best.v")}
-    mapping.update({c: F.col(f"__best.c{i}") for i, c in enumerate(others)})
-    return best.select(*[F.col(c) if c in keys else mapping[c].alias(c) for c in df.columns])
+    order = [F.col(version_col).desc_nulls_last()] + [F.col(c).desc_nulls_last() for c in others]
+    w = Window.partitionBy(*keys).orderBy(*order)
+    return df.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") == 1).drop("__rn")
 
 
 def sort_desc(df: DataFrame, columns: Sequence[str]) -> DataFrame:
