@@ -54,7 +54,7 @@ def listed_new_pages(spark: SparkSession, batch: DataFrame, epoch_id: int, emitt
 def ingest_page_stream(spark: SparkSession, watch_dir: str, out_dir: str, checkpoint: str) -> None:
     """Turn every stored page that has arrived into typed ride rows under ``out_dir``, then stop.
 
-    Runs as an ``availableNow`` stream, one file per micro-batch.
+    Runs as an ``availableNow`` stream; a micro-batch takes every page file that has arrived.
     """
     emitted_dir, ends_dir = _state_dirs(out_dir)
 
@@ -72,7 +72,7 @@ def ingest_page_stream(spark: SparkSession, watch_dir: str, out_dir: str, checkp
         finally:
             batch.unpersist()
 
-    pages = spark.readStream.schema(PAGE_SCHEMA).option("maxFilesPerTrigger", 1).parquet(watch_dir)
+    pages = spark.readStream.schema(PAGE_SCHEMA).parquet(watch_dir)
     query = (
         pages.writeStream.foreachBatch(handle)
         .option("checkpointLocation", checkpoint)

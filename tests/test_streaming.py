@@ -81,6 +81,15 @@ def test_file_stream_loads_each_file_once_across_a_stop(spark, scratch):
     ]
     assert all(r["tpep_pickup_datetime"].microsecond in (0, 123456) for r in rows)
 
+    # A backlog of both months in one micro-batch gives the same rows as one file at a time.
+    backlog, backlog_target = f"{scratch}/backlog", f"{scratch}/backlog-target"
+    os.makedirs(backlog)
+    for path in staged:
+        shutil.copy(path, backlog)
+    ingest_new_files(spark, backlog, backlog_target, f"{scratch}/backlog-ckpt")
+    together = ingested_rows(spark, backlog_target).collect()
+    assert sorted(map(tuple, together), key=str) == sorted(map(tuple, rows), key=str)
+
     counts_dir, counts_ckpt = f"{scratch}/counts", f"{scratch}/counts-ckpt"
     maintain_hourly_zone_counts(spark, watch, counts_dir, counts_ckpt)
     counts = {(r["window_start"], r["PULocationID"]): r["trips"] for r in current_hourly_zone_counts(spark, counts_dir).collect()}
