@@ -42,21 +42,36 @@ def month_start_date(c: Column | str) -> Column:
     return F.trunc(F.to_date(_col(c)), "MM")
 
 
+def epoch_micros(c: Column | str) -> Column:
+    """Microseconds from 1970-01-01 00:00 to a zone-less timestamp, by calendar arithmetic.
+
+    Built from the date and clock parts, so the session time zone (and its
+    daylight-saving gaps) never enters; Spark's own timestamp differences
+    convert through the session zone.
+    """
+    ts = _col(c).cast("timestamp_ntz")
+    seconds = F.extract(F.lit("SECOND"), ts)
+    return (
+        F.unix_date(F.to_date(ts)).cast("bigint") * F.lit(86_400_000_000)
+        + F.hour(ts).cast("bigint") * F.lit(3_600_000_000)
+        + F.minute(ts).cast("bigint") * F.lit(60_000_000)
+        + (seconds * F.lit(1_000_000)).cast("bigint")
+    )
+
+
 def minute_diff(start: Column | str, end: Column | str) -> Column:
     """Minute boundaries crossed from ``start`` to ``end`` (negative when end precedes start).
 
-    Both ends are truncated to the minute first, so 00:00:59 to 00:01:01 counts 1.
+    Both ends are reduced to their minute (00:00:59 to 00:01:01 counts 1) by
+    whole-minute division of microseconds, so no time zone is involved.
     """
-    s = F.date_trunc("minute", _col(start).cast("timestamp_ntz")).cast("timestamp_ntz")
-    e = F.date_trunc("minute", _col(end).cast("timestamp_ntz")).cast("timestamp_ntz")
-    return F.timestamp_diff("MINUTE", s, e)
+    minute = F.lit(60_000_000)
+    return (F.floor(epoch_micros(end) / minute) - F.floor(epoch_micros(start) / minute)).cast("bigint")
 
 
 def seconds_between(start: Column | str, end: Column | str) -> Column:
     """Seconds from ``start`` to ``end`` as a double, fractions kept."""
-    s = _col(start).cast("timestamp_ntz")
-    e = _col(end).cast("timestamp_ntz")
-    return F.timestamp_diff("MICROSECOND", s, e).cast("double") / 1e6
+    return (epoch_micros(end) - epoch_micros(start)).cast("double") / 1e6
 
 
 def period_label(c: Column | str, sep: str = "-") -> Column:

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.functions.time import ntz_literal
+from farebox.functions.time import epoch_micros, ntz_literal
 
 from farebox.operators.relational import bounded_broadcast
 
@@ -58,7 +58,7 @@ def check_freshness(df: DataFrame, column: str, max_age_hours: float, now: dt.da
     """One row: newest value, its age in hours at ``now`` and ``pass``/``error``."""
     now_c = ntz_literal(now)
     newest = df.agg(F.max(column).alias("max_value"))
-    age = F.timestamp_diff("MICROSECOND", F.col("max_value"), now_c).cast("double") / F.lit(3_600_000_000.0)
+    age = (epoch_micros(now_c) - epoch_micros("max_value")).cast("double") / F.lit(3_600_000_000.0)
     return newest.select(
         F.col("max_value"),
         age.alias("age_hours"),

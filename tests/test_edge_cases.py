@@ -127,6 +127,12 @@ def test_minute_boundaries(spark):
     df = spark.createDataFrame([(dt.datetime(2024, 1, 1, 0, 0, 59), dt.datetime(2024, 1, 1, 0, 1, 1))], "a timestamp_ntz, b timestamp_ntz")
     assert df.select(minute_diff("a", "b")).first()[0] == 1
     assert df.select(minute_diff("b", "a")).first()[0] == -1
+    gap = spark.createDataFrame([(dt.datetime(2024, 3, 10, 1, 59, 30), dt.datetime(2024, 3, 10, 2, 30, 0))], "a timestamp_ntz, b timestamp_ntz")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert gap.select(minute_diff("a", "b")).first()[0] == 31
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
 def test_decimal_and_safe_casts(spark):
