@@ -128,3 +128,16 @@ def test_model_build_fails_on_error_tests_after_writing_report(spark, sf001):
     report = spark.table(f"{db}.data_test_report").collect()
     assert len(report) == 11
     assert spark.table(f"{db}.fact_trips").count() > 0
+
+
+def test_results_do_not_depend_on_session_time_zone(spark, sf001):
+    base_mart = trip_models.run_monthly_zone_revenue(spark, sf001).collect()
+    base_minutes = api_rides.run_avg_ride_duration_minutes(spark, sf001).collect()
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        mart = trip_models.run_monthly_zone_revenue(spark, sf001).collect()
+        minutes = api_rides.run_avg_ride_duration_minutes(spark, sf001).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert_same_rows(mart, base_mart)
+    assert_same_rows(minutes, base_minutes)
