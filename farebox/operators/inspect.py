@@ -38,18 +38,21 @@ def describe_dataset(spark: SparkSession, database: str) -> DataFrame:
     return spark.createDataFrame(rows, DESCRIBE_SCHEMA)
 
 
-def profile_table(df: DataFrame) -> DataFrame:
-    """Per column: type, row count, null count and exact distinct count of non-null values.
+def profile_table(df: DataFrame, exact: bool = True, rsd: float = 0.01) -> DataFrame:
+    """Per column: type, row count, null count and distinct count of non-null values.
 
     All columns are profiled in one aggregate; floating zeros of either sign
-    count as one value.
+    count as one value.  Exact distinct counts make Spark expand each row once
+    per column before the shuffle; ``exact=False`` uses HyperLogLog sketches
+    (relative error ``rsd``) merged map-side instead, for very large tables.
     """
     aggs = [F.count(F.lit(1)).alias("__rows")]
     for i, f in enumerate(df.schema.fields):
         c = F.col(f"`{f.name}`")
         if isinstance(f.dataType, (DoubleType, FloatType)):
             c = F.when(c == 0, F.lit(0.0).cast(f.dataType)).otherwise(c)
-        aggs += [F.count(c).alias(f"n{i}"), F.count_distinct(c).alias(f"d{i}")]
+        distinct = F.count_distinct(c) if exact else F.approx_count_distinct(c, rsd)
+        aggs += [F.count(c).alias(f"n{i}"), distinct.alias(f"d{i}")]
     wide = df.agg(*aggs)
     stack = ", ".join(
         f"'{f.name}', '{f.dataType.simpleString()}', n{i}, d{i}" for i, f in enumerate(df.schema.fields)

@@ -104,3 +104,5 @@ def test_partition_stats_and_profile(spark):
     prof = {r["column_name"]: r for r in profile_table(df).collect()}
     assert prof["x"]["distinct_count"] == 1 and prof["x"]["null_count"] == 1
     assert prof["s"]["distinct_count"] == 2 and prof["s"]["data_type"] == "string"
+    approx = {r["column_name"]: r["distinct_count"] for r in profile_table(df, exact=False).collect()}
+    assert approx == {c: r["distinct_count"] for c, r in prof.items()}
