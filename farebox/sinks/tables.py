@@ -16,14 +16,6 @@ from pyspark.sql.types import StructType
 from farebox.functions.time import day_of
 
 
-def _location_of(spark: SparkSession, table: str) -> str | None:
-    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()
-    for r in rows:
-        if r["col_name"] == "Location":
-            return r["data_type"]
-    return None
-
-
 def _database_location(spark: SparkSession, table: str) -> str:
     db = table.split(".")[0] if "." in table else spark.catalog.currentDatabase()
     info = spark.sql(f"DESCRIBE DATABASE {db}").collect()
@@ -121,12 +113,6 @@ def write_files(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "err
     writer.save(path)
 
 
-def _layout_partitions(df: DataFrame, requested: int | None) -> int:
-    if requested:
-        return requested
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def write_partitioned(
     df: DataFrame,
     path: str,
@@ -137,16 +123,20 @@ def write_partitioned(
 ) -> None:
     """Write ``df`` partitioned by the calendar day of ``ts_col`` (as ``day_col``).
 
-    Rows are range-partitioned on (day, ``order_by``) before the write, so a
-    day's rows go to few files, a very large day is split across several
-    writers instead of one, and each file holds a sorted slice whose Parquet
-    statistics let filters on ``order_by`` skip row groups.
+    Rows are rebalanced by day before the write: adaptive execution splits a
+    very large day across several writers and packs small days together,
+    without the extra sampling pass over the input that range partitioning
+    needs.  Each writer sorts its rows by (day, ``order_by``), so every file
+    holds sorted row groups whose Parquet statistics let filters on
+    ``order_by`` skip data.  ``num_partitions`` fixes the writer count instead.
     """
     with_day = df.withColumn(day_col, day_of(ts_col))
     keys = [day_col, *order_by]
-    n = _layout_partitions(df, num_partitions)
-    laid = with_day.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
-    laid.write.mode("errorifexists").partitionBy(day_col).parquet(path)
+    if num_partitions:
+        laid = with_day.repartition(num_partitions, day_col)
+    else:
+        laid = with_day.hint("rebalance", day_col)
+    laid.sortWithinPartitions(*keys).write.mode("errorifexists").partitionBy(day_col).parquet(path)
 
 
 def write_clustered(
