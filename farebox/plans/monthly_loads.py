@@ -73,7 +73,8 @@ def create_load_target(spark: SparkSession, table: str, service: str, binary: bo
     )
 
 
-def _with_prune_col(stamped: DataFrame, service: str) -> DataFrame:
+def with_pickup_month(stamped: DataFrame, service: str) -> DataFrame:
+    """Add the load target's partition column: the first day of the pickup month."""
     pickup = SERVICE_TIMES[service][0]
     return stamped.withColumn(PRUNE_COL, month_start_date(pickup))
 
@@ -82,7 +83,7 @@ def load_month(batch: DataFrame, table: str, service: str, binary: bool = False)
     """Load one monthly file's rows into ``table`` with the insert-only rule; returns rows inserted."""
     spark = batch.sparkSession
     create_load_target(spark, table, service, binary)
-    staged = _with_prune_col(stamp_batch(declared_batch(batch, service), service, binary), service)
+    staged = with_pickup_month(stamp_batch(declared_batch(batch, service), service, binary), service)
     return merge_insert_only(staged, table, "unique_row_id", prune_col=PRUNE_COL)
 
 
@@ -93,7 +94,7 @@ def load_months_one_job(batch: DataFrame, table: str, service: str, binary: bool
     """
     spark = batch.sparkSession
     create_load_target(spark, table, service, binary)
-    staged = _with_prune_col(stamp_batch(declared_batch(batch, service), service, binary), service)
+    staged = with_pickup_month(stamp_batch(declared_batch(batch, service), service, binary), service)
     ordered = staged.withColumn("__file_order", F.concat(F.date_format(file_month("filename"), "yyyyMM"), F.col("filename")))
     inserted = merge_files_insert_only(ordered, table, "unique_row_id", "__file_order", prune_col=PRUNE_COL)
     return inserted
