@@ -106,3 +106,12 @@ def test_partition_stats_and_profile(spark):
     assert prof["s"]["distinct_count"] == 2 and prof["s"]["data_type"] == "string"
     approx = {r["column_name"]: r["distinct_count"] for r in profile_table(df, exact=False).collect()}
     assert approx == {c: r["distinct_count"] for c, r in prof.items()}
+
+
+def test_command_line_lists_and_runs_jobs(spark, sf0001, capsys):
+    from farebox.__main__ import jobs, main
+
+    registry = jobs()
+    assert "monthly_zone_revenue" in registry and "zero_fare_trips" in registry
+    assert main(["zero_fare_trips", sf0001]) == 0
+    assert capsys.readouterr().out.strip() == "zero_fare_trips: 1 rows"
