@@ -61,21 +61,30 @@ def build_session(master: str | None = None, app_name: str = "farebox", conf: di
     return spark
 
 
+# Session key that remembers the work folder chosen when no checkpoint folder is configured.
+WORK_DIR_KEY = "farebox.work.dir"
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
-    The folder is read from the session.  Only a local-mode session without the
-    setting gets a private folder of its own; on a cluster the setting must name
-    shared storage, so its absence is an error rather than a silent fallback to
-    a machine-local path.
+    The folder is read from the session (or from a checkpoint folder already
+    set on the ``SparkContext``).  Only a local-mode session without one gets
+    a private folder of its own; on a cluster the setting must name shared
+    storage, so its absence is an error rather than a silent fallback to a
+    machine-local path.  ``spark.checkpoint.dir`` cannot be changed on a
+    running session, so a chosen folder is recorded under ``farebox.work.dir``.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get(WORK_DIR_KEY, None)
+    if not path:
+        path = spark.sparkContext.getCheckpointDir()
     if not path:
         master = spark.sparkContext.master or ""
         if not master.startswith("local"):
             raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
         path = tempfile.mkdtemp(prefix="farebox-")
-        spark.conf.set("spark.checkpoint.dir", path)
+    if not spark.conf.get("spark.checkpoint.dir", None):
+        spark.conf.set(WORK_DIR_KEY, path)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(path)
     return path

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import os
-import tempfile
 
 import pytest
 from pyspark.sql import SparkSession
 
+from farebox.session import ensure_checkpoint_dir
+
 
 def _data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
@@ -39,8 +40,7 @@ def spark():
         .config("spark.sql.adaptive.enabled", "true")
     )
     session = builder.getOrCreate()
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="farebox-tests-"))
+    ensure_checkpoint_dir(session)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
