@@ -75,3 +75,16 @@ def test_model_chain_on_odd_rows(spark, data_root):
     odd = f"{data_root}/odd"
     assert_matches_sql(trip_models.run_monthly_zone_revenue(spark, odd), odd, trip_models_sql.MONTHLY_ZONE_REVENUE_SQL)
     assert_matches_sql(monthly_loads.run_monthly_load_yellow(spark, odd), odd, monthly_loads_sql.MONTHLY_LOAD_YELLOW_SQL)
+
+
+def test_paged_load_and_normalized_root_values_match_sql(spark, sf001):
+    """Values of the queries whose ids are opaque hashes, compared without the id columns."""
+    from farebox.plans import api_rides_sql as rides_sql
+    from oracle import assert_same_rows, duck_rows
+
+    paged = api_rides.run_paged_rides_load(spark, sf001).drop("_load_id", "_row_id")
+    _, expected = duck_rows(sf001, rides_sql.TYPED_RIDES_SQL)
+    assert_same_rows(paged.collect(), expected)
+    root = nested_rides.run_normalize_rides_root(spark, sf001).drop("_load_id", "_row_id")
+    _, expected = duck_rows(sf001, nested_rides_sql.NORMALIZE_RIDES_ROOT_VALUES_SQL)
+    assert_same_rows(root.collect(), expected)
