@@ -41,3 +41,9 @@ FROM e
 BRAND_AVG_PRICE_SQL = f"""
 SELECT brand, round(avg(price), 2) AS avg_price FROM ({PRODUCT_RECORDS_SQL}) GROUP BY brand
 """
+
+# Child rows without their opaque ids: list position, name and rating per passenger.
+NORMALIZE_RIDES_PASSENGERS_VALUES_SQL = """
+WITH e AS (SELECT generate_subscripts(passengers, 1) - 1 AS _list_idx, unnest(passengers) AS p FROM nested_rides)
+SELECT CAST(_list_idx AS BIGINT) AS _list_idx, p.name AS name, p.rating AS rating FROM e
+"""

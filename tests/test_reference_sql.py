@@ -88,3 +88,6 @@ def test_paged_load_and_normalized_root_values_match_sql(spark, sf001):
     root = nested_rides.run_normalize_rides_root(spark, sf001).drop("_load_id", "_row_id")
     _, expected = duck_rows(sf001, nested_rides_sql.NORMALIZE_RIDES_ROOT_VALUES_SQL)
     assert_same_rows(root.collect(), expected)
+    children = nested_rides.run_normalize_rides_passengers(spark, sf001).select("_list_idx", "name", "rating")
+    _, expected = duck_rows(sf001, nested_rides_sql.NORMALIZE_RIDES_PASSENGERS_VALUES_SQL)
+    assert_same_rows(children.collect(), expected)
