@@ -81,3 +81,24 @@ def test_monthly_load_lookup_reads_only_touched_months(spark, sf001):
     stored = {r[0] for r in spark.table(table).select(ml.PRUNE_COL).distinct().collect()}
     read = {r[0] for r in spark.table(table).where(F.col(ml.PRUNE_COL).isin([m for m in months if m])).select(ml.PRUNE_COL).distinct().collect()}
     assert read < stored
+
+
+PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
+
+
+def _jobs_without_python():
+    from farebox.plans import api_rides, monthly_loads, nested_rides, products, trip_analytics, trip_kpis, trip_models
+
+    return [
+        trip_models.run_monthly_zone_revenue, trip_analytics.run_revenue_rollup_borough,
+        trip_analytics.run_top_routes_by_month, trip_analytics.run_trip_duration_percentiles,
+        trip_kpis.run_daily_quality_summary, monthly_loads.run_late_rows_report,
+        api_rides.run_ride_cursor_bounds, api_rides.run_ride_field_schema,
+        nested_rides.run_passenger_rating_by_vendor, products.run_brand_avg_price,
+    ]
+
+
+def test_jobs_run_without_python_in_their_plans(spark, sf0001):
+    for run in _jobs_without_python():
+        text = plan_text(run(spark, sf0001))
+        assert not [n for n in PYTHON_NODES if n in text], run.__name__
