@@ -214,3 +214,24 @@ def test_empty_and_null_lists_give_no_child_rows(spark):
     child = unnest_child_tables(df, "rides")["rides__passengers"].collect()
     assert sorted((r["_parent_id"], r["_list_idx"]) for r in child) == [("p1", 0), ("p1", 1)]
     assert len({r["_row_id"] for r in child}) == 2
+
+
+def test_one_job_load_equals_file_by_file_with_a_hot_fingerprint(spark):
+    from farebox.plans.monthly_loads import load_files_in_order, load_months_one_job
+
+    hot = {"VendorID": "1", "fare_amount": 5.0}
+    rows = []
+    for month in ("01", "02", "03"):
+        name = f"yellow_tripdata_2024-{month}.csv"
+        rows += [dict(hot, filename=name) for _ in range(10)]
+        rows += [{"VendorID": "2", "fare_amount": float(i), "filename": name,
+                  "tpep_pickup_datetime": T0 + dt.timedelta(minutes=i + 100 * int(month))} for i in range(20)]
+    raw = yellow_rows(spark, rows)
+    db = new_database(spark, "edge_hot")
+    load_files_in_order(raw, f"{db}.seq", "yellow", sorted({r["filename"] for r in rows}))
+    load_months_one_job(raw, f"{db}.one", "yellow")
+    seq = sorted(map(tuple, loaded_rows(spark, f"{db}.seq").collect()), key=str)
+    one = sorted(map(tuple, loaded_rows(spark, f"{db}.one").collect()), key=str)
+    assert seq == one
+    hot_rows = [r for r in one if r[2] == "1"]
+    assert len(hot_rows) == 10 and {r[1] for r in hot_rows} == {"yellow_tripdata_2024-01.csv"}
