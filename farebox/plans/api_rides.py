@@ -126,12 +126,14 @@ INCREMENTAL_START = dt.datetime(2024, 3, 1, 0, 0, 0)
 
 
 def run_paged_rides_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored API listing loaded as typed rows with load lineage."""
     dest = Destination(spark)
     load_listing(dest, read_table(spark, data_dir, "ride_pages"), "rides")
     return spark.table(dest.t("rides")).select(*RIDE_COLUMNS, LOAD_ID, ROW_ID)
 
 
 def run_incremental_rides_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two incremental runs from 2024-03-01; the second must load nothing."""
     dest = Destination(spark)
     pages = read_table(spark, data_dir, "ride_pages")
     incremental_load(dest, pages, "rides_incremental", INCREMENTAL_START)
@@ -142,6 +144,7 @@ def run_incremental_rides_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_rides_load_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load history after one full load and two incremental runs."""
     dest = Destination(spark)
     pages = read_table(spark, data_dir, "ride_pages")
     load_listing(dest, pages, "rides")
@@ -151,6 +154,7 @@ def run_rides_load_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_rides_write_disposition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of two append loads and two replace loads, with the run that wrote them."""
     dest = Destination(spark)
     pages = read_table(spark, data_dir, "ride_pages")
     for _ in range(2):
@@ -166,15 +170,18 @@ def run_rides_write_disposition(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def run_ride_field_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Normalized name and inferred type of every field in the API records."""
     return infer_json_field_types(listing_records(read_table(spark, data_dir, "ride_pages")))
 
 
 def run_ride_cursor_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Earliest and latest dropoff time of the listed API rides."""
     rows = typed_rides(listing_record_maps(read_table(spark, data_dir, "ride_pages")))
     return min_max(rows, CURSOR_FIELD, "min_dropoff", "max_dropoff")
 
 
 def run_avg_ride_duration_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean ride duration in crossed minute boundaries."""
     rows = typed_rides(listing_record_maps(read_table(spark, data_dir, "ride_pages")))
     return avg_duration_minutes(rows, "trip_pickup_date_time", "trip_dropoff_date_time")
 

@@ -213,6 +213,7 @@ def late_rows_report(raw: DataFrame, service: str = "yellow") -> DataFrame:
 
 
 def run_late_rows_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Late, re-sent and repeated rows per yellow monthly file."""
     return late_rows_report(read_table(spark, data_dir, "yellow_trips"))
 
 

@@ -49,8 +49,10 @@ def brand_avg_price(products: DataFrame) -> DataFrame:
 
 
 def run_product_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One flat row per product in the fetched product documents."""
     return product_records(read_table(spark, data_dir, "product_docs"))
 
 
 def run_brand_avg_price(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean product price per brand, highest first."""
     return brand_avg_price(product_records(read_table(spark, data_dir, "product_docs")))

@@ -87,6 +87,7 @@ def train_and_evaluate(features: DataFrame, model_path: str) -> DataFrame:
 
 
 def run_tip_amount_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tip model trained on January-May, evaluated on June, saved to the work folder."""
     m = TripModels(spark, data_dir)
     features = tip_features(m.stg_yellow(), m.lookup())
     return train_and_evaluate(features, new_work_dir(spark, "tip-model"))

@@ -153,48 +153,60 @@ def distinct_pickup_zones(yellow: DataFrame) -> DataFrame:
 
 
 def run_daily_zone_trip_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips and revenue per service, pickup day and zone."""
     return daily_zone_trip_counts(TripModels(spark, data_dir).fact())
 
 
 def run_hourly_demand_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips per pickup zone, weekday and hour."""
     return hourly_demand_profile(TripModels(spark, data_dir).fact())
 
 
 def run_top_routes_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten most frequent zone pairs per service and month."""
     return top_routes_by_month(TripModels(spark, data_dir).fact())
 
 
 def run_rolling_zone_revenue_7d(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily and trailing seven-day revenue per service and zone."""
     return rolling_zone_revenue_7d(TripModels(spark, data_dir).fact())
 
 
 def run_revenue_rollup_borough(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips and revenue rolled up from borough and month to all."""
     return revenue_rollup_borough(TripModels(spark, data_dir).fact())
 
 
 def run_tip_share_by_payment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tip share of fares per service and payment type."""
     return tip_share_by_payment(TripModels(spark, data_dir).fact())
 
 
 def run_revenue_month_over_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month-over-month revenue change per zone and service."""
     return revenue_month_over_month(TripModels(spark, data_dir).mart())
 
 
 def run_trip_duration_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of trip minutes per pickup zone."""
     return trip_duration_percentiles(TripModels(spark, data_dir).fact())
 
 
 def run_approx_daily_distinct_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct zone pairs per pickup day."""
     return approx_daily_distinct_routes(TripModels(spark, data_dir).fact())
 
 
 def run_fhv_base_monthly_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For-hire trips per dispatching base and month."""
     return fhv_base_monthly_trips(TripModels(spark, data_dir).raw("fhv_trips"))
 
 
 def run_zero_fare_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yellow trips with a zero fare."""
     return zero_fare_trips(TripModels(spark, data_dir).raw("yellow_trips"))
 
 
 def run_distinct_pickup_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct integer pickup zones among yellow trips."""
     return distinct_pickup_zones(TripModels(spark, data_dir).raw("yellow_trips"))

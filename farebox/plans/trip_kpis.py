@@ -62,8 +62,10 @@ def daily_quality_summary(models: TripModels) -> DataFrame:
 
 
 def run_monthly_service_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly KPIs per service from the trip fact table."""
     return monthly_service_kpis(TripModels(spark, data_dir).fact())
 
 
 def run_daily_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily row flow from raw files to the fact table per service."""
     return daily_quality_summary(TripModels(spark, data_dir))

@@ -35,10 +35,12 @@ def clustered_trips(df: DataFrame, path: str) -> DataFrame:
 
 
 def run_partitioned_trips_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yellow trips written partitioned by pickup day and read back."""
     return partitioned_trips(read_table(spark, data_dir, "yellow_trips"), new_work_dir(spark, "yellow_by_pickup_day"))
 
 
 def run_clustered_trips_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yellow trips written partitioned by dropoff day, vendor-ordered, and read back."""
     return clustered_trips(read_table(spark, data_dir, "yellow_trips"), new_work_dir(spark, "yellow_by_dropoff_day"))
 
 
@@ -59,6 +61,7 @@ def vendor_trips_in_range(by_pickup_day: DataFrame, vendor: str, first_day, last
 
 
 def run_vendor_trips_in_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vendor 1 trips picked up 1 February - 31 May 2024, read from the pickup-day layout."""
     table = run_partitioned_trips_table(spark, data_dir)
     return vendor_trips_in_range(table, *VENDOR_RANGE)
 
@@ -76,16 +79,19 @@ def vendors_timestamp_range(by_dropoff_day: DataFrame, lo, hi) -> DataFrame:
 
 
 def run_vendors_in_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vendors with dropoffs on 1-15 March 2024, read from the dropoff-day layout."""
     table = run_clustered_trips_table(spark, data_dir)
     return vendors_in_date_range(table, dt.date(2024, 3, 1), dt.date(2024, 3, 15))
 
 
 def run_vendors_timestamp_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vendors with dropoffs from 1 March 00:00 to 15 March 00:00, read from the dropoff-day layout."""
     table = run_clustered_trips_table(spark, data_dir)
     return vendors_timestamp_range(table, dt.datetime(2024, 3, 1), dt.datetime(2024, 3, 15))
 
 
 def run_profile_yellow_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Column profile of the raw yellow trips."""
     return profile_table(read_table(spark, data_dir, "yellow_trips"))
 
 
@@ -105,6 +111,7 @@ def register_dataset(spark: SparkSession, data_dir: str, tables=TRIP_DATASET_TAB
 
 
 def run_describe_trip_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Columns and types of every table of the trip dataset, from the catalog."""
     return describe_dataset(spark, register_dataset(spark, data_dir))
 
 

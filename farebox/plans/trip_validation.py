@@ -78,6 +78,7 @@ def quarantined_rows(out_dir: str, spark: SparkSession) -> DataFrame:
 
 
 def run_trip_anomaly_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw yellow rows split into clean and quarantined rows; counts per file and reason."""
     return quarantine_anomalies(read_table(spark, data_dir, "yellow_trips"), new_work_dir(spark, "yellow_quarantine"))
 
 
@@ -120,4 +121,5 @@ def validate_files(raw: DataFrame, out_dir: str) -> DataFrame:
 
 
 def run_validate_trip_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw yellow rows with malformed codes quarantined; counts per file."""
     return validate_files(read_table(spark, data_dir, "yellow_trips"), new_work_dir(spark, "yellow_validation"))

@@ -26,5 +26,6 @@ def zone_flow_rank(fact: DataFrame, zones: DataFrame) -> DataFrame:
 
 
 def run_zone_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """PageRank of the 265 zones over trips between them."""
     m = TripModels(spark, data_dir)
     return zone_flow_rank(m.fact(), m.lookup())
