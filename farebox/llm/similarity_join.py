@@ -4,7 +4,8 @@ A document is its set of five-word shingles; documents with equal sets are copie
 set is sampled into 64 min-hash tokens, which two sets share as often as they overlap.  A
 tree splits the sets: every node picks two of the 64 tokens and sends a set to the child
 named by its value of each.  Similar sets keep meeting on the way down, others part.
-Nodes with few sets stop there and compare all their sets; larger ones are split again.
+Nodes with few sets stop there and compare all their sets; larger ones are split again,
+and what a few more levels cannot part is alike and gets compared block by block.
 The tree is run several times, so that a pair at the threshold is missed with a chance
 below ``1 - recall``.
 
@@ -42,13 +43,13 @@ SAMPLED = 64
 BRANCHES = 2
 # Levels before the first comparison, and further levels for nodes that hold many sets.
 FIRST_LEVELS = 2
-MORE_LEVELS = 8
-# Sets that a node may hold to be compared at once.
-SMALL_NODE = 500
+MORE_LEVELS = 2
+# Sets that are compared at once; larger nodes and clusters are compared in pairs of blocks.
+BLOCK_SETS = 1000
 # Standard deviations that the sampled agreement of a similar pair may fall short.
 SLACK = 4.0
 # Shingles in one block of the exact comparison.
-BLOCK_SHINGLES = 500_000
+BLOCK_SHINGLES = 2_000_000
 
 
 def runs_for(threshold: float, recall: float) -> int:
@@ -172,14 +173,15 @@ def _agreeing(nodes: DataFrame, floor: float) -> DataFrame:
                     agree += column[:, None] == column[None, :]
                 first = _roots(agree >= floor * SAMPLED)
                 a.append(keys[start:end]), b.append(keys[start:end][first])
-            a, b = np.concatenate(a), np.concatenate(b)
-            yield pa.RecordBatch.from_arrays([pa.array(a[a != b]), pa.array(b[a != b])], names=["a", "b"])
+            edges = np.stack([np.concatenate(a), np.concatenate(b)])
+            edges = np.unique(edges[:, edges[0] != edges[1]], axis=1)
+            yield pa.RecordBatch.from_arrays([pa.array(edges[0]), pa.array(edges[1])], names=["a", "b"])
 
     sorted_nodes = nodes.repartition("node", "part").sortWithinPartitions("node", "part")
     return sorted_nodes.mapInArrow(run, "a bigint, b bigint").distinct()
 
 
-def _in_blocks(members: DataFrame, group: str, blocks: str) -> DataFrame:
+def _in_blocks(members: DataFrame, blocks: str) -> DataFrame:
     """Each row once for every pair of blocks it takes part in, as ``part``; ``block`` is its own."""
     own = F.pmod(F.xxhash64("key"), F.col(blocks)).cast("int")
     return members.withColumn("block", own).withColumn(
@@ -202,10 +204,10 @@ def _candidate_edges(sets: DataFrame, threshold: float) -> DataFrame:
         shared.select("node", "key", "sampled", "n").write.parquet(path)
         shared = spark.read.parquet(path)
         last = level == MORE_LEVELS
-        small = shared if last else shared.where(F.col("n") <= SMALL_NODE)
-        edges = _agreeing(_in_blocks(small.withColumn("blocks", F.ceil(F.col("n") / SMALL_NODE)), "node", "blocks"), floor)
+        small = shared if last else shared.where(F.col("n") <= BLOCK_SETS)
+        edges = _agreeing(_in_blocks(small.withColumn("blocks", F.ceil(F.col("n") / BLOCK_SETS)), "blocks"), floor)
         found = edges if found is None else found.union(edges)
-        large = shared.where(F.col("n") > SMALL_NODE)
+        large = shared.where(F.col("n") > BLOCK_SETS)
         if last or large.isEmpty():
             return found
         members = _split_further(large)
@@ -263,21 +265,25 @@ def link_documents(docs: DataFrame, carried: tuple[str, ...] = ("doc_id",), text
     """
     spark = docs.sparkSession
     path = new_work_dir(spark, "document-sets")
-    _sketches(docs, text, list(carried), runs_for(threshold, recall)).write.parquet(path)
+    sketched = _sketches(docs, text, list(carried), runs_for(threshold, recall))
+    sketched.withColumn("row", F.monotonically_increasing_id()).write.parquet(path)
     rows = spark.read.parquet(path)
     filled = rows.where("key IS NOT NULL")
-    copies = filled.groupBy("key").agg(F.count("*").alias("copies"))
+    copies = filled.groupBy("key").agg(F.count("*").alias("copies"), F.min("row").alias("row"), F.max("size").alias("size"))
     sets = filled.select("key", "sampled", "nodes").dropDuplicates(["key"])
     clusters = connected_components(_candidate_edges(sets, threshold)).withColumnRenamed("node", "key")
-    full = filled.join(clusters, "key", "left_semi").select("key", "size", "shingles").dropDuplicates(["key"])
-    members = full.join(clusters, "key").join(copies, "key")
-    blocks = members.groupBy("root").agg(F.ceil(F.sum("size") / BLOCK_SHINGLES).alias("blocks"))
+    members = clusters.join(copies, "key")
+    blocks = members.groupBy("root").agg(
+        F.ceil(F.greatest(F.sum("size") / BLOCK_SHINGLES, F.count("*") / BLOCK_SETS)).alias("blocks"))
+    placed = _in_blocks(members.join(blocks, "root"), "blocks").select("row", "key", "copies", "root", "part", "block")
+    # One row of each set; the plan is the same for every size.
+    compared = rows.select("row", "shingles").join(placed.hint("merge"), "row")
     found_path = new_work_dir(spark, "set-links")
-    _exact_links(_in_blocks(members.join(blocks, "root"), "root", "blocks"), threshold).write.parquet(found_path)
+    _exact_links(compared, threshold).write.parquet(found_path)
     found = spark.read.parquet(found_path)
     classes = connected_components(found.select(F.col("key").alias("a"), F.col("first").alias("b"))).withColumnRenamed("node", "key")
     links = found.groupBy("key").agg(F.sum("links").alias("links"))
-    known = copies.join(links, "key", "left").join(classes, "key", "left")
+    known = copies.select("key", "copies").join(links, "key", "left").join(classes, "key", "left")
     return rows.select(*carried, "key").join(known, "key", "left").select(
         *carried,
         F.coalesce("root", "key").alias("class_key"),
