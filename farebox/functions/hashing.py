@@ -11,7 +11,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, DecimalType, DoubleType, FloatType, TimestampNTZType, TimestampType
 
 TIMESTAMP_TEXT = "yyyy-MM-dd HH:mm:ss"
 
@@ -26,8 +25,8 @@ def timestamp_text(c: Column | str) -> Column:
 
 
 def two_decimals_text(c: Column | str) -> Column:
-    """Number printed with exactly two decimals, e.g. ``-3.00``."""
-    return F.format_string("%.2f", _col(c))
+    """Number printed with exactly two decimals, e.g. ``-3.00``; null stays null."""
+    return F.when(_col(c).isNotNull(), F.format_string("%.2f", _col(c)))
 
 
 def concat_null_safe(parts: Sequence[Column | str], sep: str = "") -> Column:
@@ -70,20 +69,3 @@ def _joinable(col: Column, sep: str, index: int) -> Column:
     return text if index == 0 else F.concat(F.lit(sep), text)
 
 
-def formatted_parts(df_schema, columns: Sequence[str], two_decimal_columns: Sequence[str] = ()) -> list[Column]:
-    """Explicit text forms of ``columns`` for hashing, chosen by their types."""
-    types = {f.name: f.dataType for f in df_schema.fields}
-    out = []
-    for name in columns:
-        t = types[name]
-        if isinstance(t, (TimestampType, TimestampNTZType)):
-            out.append(timestamp_text(name))
-        elif name in two_decimal_columns or isinstance(t, DecimalType):
-            out.append(two_decimals_text(name))
-        elif isinstance(t, (DoubleType, FloatType)):
-            out.append(two_decimals_text(name))
-        elif isinstance(t, DateType):
-            out.append(F.date_format(name, "yyyy-MM-dd"))
-        else:
-            out.append(F.col(name).cast("string"))
-    return out

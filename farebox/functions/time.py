@@ -107,3 +107,10 @@ def file_month(name: Column | str) -> Column:
 def round_to(c: Column | str, digits: int) -> Column:
     """Round half away from zero to ``digits`` decimals."""
     return F.round(_col(c), digits)
+
+
+def file_order(filename: Column | str) -> Column:
+    """A text that sorts files by the month in their names, then by name; files without a month come last."""
+    name = F.col(filename) if isinstance(filename, str) else filename
+    month = F.coalesce(F.date_format(file_month(filename), "yyyyMM"), F.lit("~"))
+    return F.concat(month, F.coalesce(name, F.lit("")))

@@ -31,7 +31,8 @@ def weighted_pagerank(
 
     ``nodes`` has column ``node_col``; ``edges`` has ``src``, ``dst`` and
     ``weight`` (parallel edges are summed; edges to unknown nodes are ignored).
-    Iteration starts from 1/N and stops once no rank moves by more than ``tol``.
+    Iteration starts from 1/N and stops once no rank moves by more than ``tol``;
+    ranks that still move after ``max_iter`` iterations are an error.
     Returns ``node_col, rank``.
     """
     spark = nodes.sparkSession
@@ -78,4 +79,6 @@ def weighted_pagerank(
         ranks = spark.read.parquet(path)
         if obs.get["delta"] <= tol:
             break
+    else:
+        raise RuntimeError(f"ranks still move by more than {tol} after {max_iter} iterations")
     return ranks.select(F.col("id").alias(node_col), F.col("r").alias("rank"))

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from farebox.functions.time import epoch_micros, ntz_literal
 
-from farebox.operators.relational import bounded_broadcast
 
 
 def check_unique(df: DataFrame, column: str, count_alias: str = "occurrences") -> DataFrame:
@@ -40,7 +39,7 @@ def check_relationships(df: DataFrame, column: str, parent: DataFrame, field: st
     Only the parent's key column is read; it is broadcast when its size is
     checked to be small, otherwise the anti-join shuffles on the key.
     """
-    keys = bounded_broadcast(parent.select(F.col(field).alias("__parent_key")).distinct())
+    keys = parent.select(F.col(field).alias("__parent_key")).distinct()
     return df.where(F.col(column).isNotNull()).join(keys, F.col(column) == F.col("__parent_key"), "left_anti")
 
 
@@ -148,7 +147,7 @@ def with_key_matches(df: DataFrame, columns: Sequence[str], parent: DataFrame, f
     Returns the joined frame and, per column, the name of a flag column that is
     true when the non-null value has no parent.
     """
-    keys = bounded_broadcast(parent.select(F.col(field).alias("__k")).distinct())
+    keys = parent.select(F.col(field).alias("__k")).distinct()
     out, flags = df, {}
     for i, c in enumerate(columns):
         k = f"__k{i}"

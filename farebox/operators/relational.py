@@ -14,9 +14,6 @@ from pyspark.sql import functions as F
 
 from farebox.functions.time import day_of, ntz_literal
 
-# Largest dimension (rows) that a join may broadcast after its size is checked.
-BROADCAST_ROW_LIMIT = 2_000_000
-
 
 def project(df: DataFrame, columns: Sequence[Column | str] | Mapping[str, Column | str]) -> DataFrame:
     """Select and alias columns; a mapping gives ``{alias: expression}``."""
@@ -50,11 +47,6 @@ def filter_not_null(df: DataFrame, column: str) -> DataFrame:
     return df.where(F.col(column).isNotNull())
 
 
-def filter_compare(df: DataFrame, predicate: Column | str) -> DataFrame:
-    """Keep rows where the predicate is true (null counts as false)."""
-    return df.where(predicate)
-
-
 def _as_date(value) -> dt.date:
     return value if isinstance(value, dt.date) and not isinstance(value, dt.datetime) else dt.date.fromisoformat(str(value)[:10])
 
@@ -88,16 +80,6 @@ def filter_timestamp_range(df: DataFrame, ts_col: str, lo, hi, day_col: str | No
     return out.where((ts >= lo_c) & (ts <= hi_c))
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast ``df`` only after checking that it has at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows.  A larger side is returned
-    unchanged and the join falls back to Spark's shuffle strategies.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def join_dimension(
     fact: DataFrame,
     dim: DataFrame,
@@ -105,16 +87,15 @@ def join_dimension(
     roles: Mapping[str, str],
     attributes: Sequence[str],
     how: str = "inner",
-    max_broadcast_rows: int = BROADCAST_ROW_LIMIT,
 ) -> DataFrame:
     """Join a dimension once per role (e.g. pickup and dropoff zone).
 
     ``roles`` maps a role name to the fact column holding the key; the joined
     attributes are named ``{role}_{attribute}``.  With ``how='inner'`` unmatched
-    and null keys drop out.  The dimension is broadcast behind a size check, so
-    a hot key in the fact table never meets a skewed shuffle.
+    and null keys drop out.  Spark broadcasts a dimension whose
+    size in bytes allows it, so a hot key in the fact table meets no skewed shuffle.
     """
-    dim_side = bounded_broadcast(dim.select(key, *attributes), max_broadcast_rows)
+    dim_side = dim.select(key, *attributes)
     out = fact
     for role, fact_key in roles.items():
         renamed = dim_side.select(

@@ -20,7 +20,6 @@ from farebox.functions.time import ntz_literal
 
 from farebox.operators.aggregate import avg_duration_minutes, min_max
 from farebox.operators.normalize import LOAD_ID, ROW_ID, evolve_schema, infer_json_field_types, stable_row_id, typed_json_fields
-from farebox.operators.relational import bounded_broadcast
 from farebox.sinks.destination import Destination
 from farebox.sinks.merge import rows_equal_key, write_disposition
 from farebox.sinks.tables import create_table
@@ -164,7 +163,7 @@ def run_rides_write_disposition(spark: SparkSession, data_dir: str) -> DataFrame
     runs = dest.history().select(F.col("load_id").alias(LOAD_ID), F.col("target_run").alias("run_no"))
     parts = []
     for target, label in (("rides_append", "append"), ("rides_replace", "replace")):
-        rows = spark.table(dest.t(target)).join(bounded_broadcast(runs), LOAD_ID)
+        rows = spark.table(dest.t(target)).join(runs, LOAD_ID)
         parts.append(rows.select(F.lit(label).alias("target_table"), "run_no", *RIDE_COLUMNS))
     return parts[0].unionByName(parts[1])
 

@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from farebox.functions.hashing import row_fingerprint_bytes, row_fingerprint_hex, timestamp_text, two_decimals_text
-from farebox.functions.time import file_month, month_start_date
+from farebox.functions.time import file_month, file_order, month_start_date
 from farebox.plans.trip_schemas import SERVICE_TIMES, schema_of
 from farebox.session import new_database
-from farebox.sinks.merge import first_file_rows, merge_files_insert_only, merge_insert_only
+from farebox.sinks.merge import merge_files_insert_only, merge_insert_only
 from farebox.sinks.tables import create_table
 from farebox.sources.files import read_table
 
@@ -95,7 +95,7 @@ def load_months_one_job(batch: DataFrame, table: str, service: str, binary: bool
     spark = batch.sparkSession
     create_load_target(spark, table, service, binary)
     staged = with_pickup_month(stamp_batch(declared_batch(batch, service), service, binary), service)
-    ordered = staged.withColumn("__file_order", F.concat(F.date_format(file_month("filename"), "yyyyMM"), F.col("filename")))
+    ordered = staged.withColumn("__file_order", file_order("filename"))
     inserted = merge_files_insert_only(ordered, table, "unique_row_id", "__file_order", prune_col=PRUNE_COL)
     return inserted
 
@@ -215,10 +215,3 @@ def late_rows_report(raw: DataFrame, service: str = "yellow") -> DataFrame:
 def run_late_rows_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Late, re-sent and repeated rows per yellow monthly file."""
     return late_rows_report(read_table(spark, data_dir, "yellow_trips"))
-
-
-def first_file_of_each_fingerprint(raw: DataFrame, service: str = "yellow") -> DataFrame:
-    """Stamped rows that the insert-only loads keep: all rows of each fingerprint's earliest file."""
-    stamped = stamp_batch(declared_batch(raw, service), service)
-    ordered = stamped.withColumn("__file_order", F.concat(F.date_format(file_month("filename"), "yyyyMM"), F.col("filename")))
-    return first_file_rows(ordered, "unique_row_id", "__file_order").drop("__file_order")

@@ -20,10 +20,10 @@ def read_json_records(docs: DataFrame, body_col: str = "body", records_key: str
     """One row per element of the array under ``records_key`` (or of a top-level array).
 
     Keeps the source row's other columns, the element's 0-based ``position``
-    and its JSON text ``record``.
+    and its JSON text ``record``.  A document that is not valid JSON fails the job.
     """
     schema = f"struct<{records_key}:array<string>>" if records_key else "array<string>"
-    parsed = F.from_json(F.col(body_col), schema)
+    parsed = F.from_json(F.col(body_col), schema, {"mode": "FAILFAST"})
     arr = parsed.getField(records_key) if records_key else parsed
     others = [c for c in docs.columns if c != body_col]
     return docs.select(*others, F.posexplode(arr).alias("position", "record"))

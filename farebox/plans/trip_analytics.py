@@ -91,7 +91,7 @@ def tip_share_by_payment(fact: DataFrame) -> DataFrame:
         F.sum("tip_amount").cast(SUM_TYPE).alias("tip_total"),
         F.sum("fare_amount").cast(SUM_TYPE).alias("fare_total"),
     )
-    share = F.when(F.col("fare_total") != 0, (F.col("tip_total") / F.col("fare_total")).cast("double"))
+    share = F.when(F.col("fare_total") != 0, F.col("tip_total").cast("double") / F.col("fare_total").cast("double"))
     return agg.withColumn("tip_share", share)
 
 

@@ -38,13 +38,3 @@ def copy_file(spark: SparkSession, src: str, dst: str) -> None:
     src_fs, src_path = _fs_and_path(spark, src)
     dst_fs, dst_path = _fs_and_path(spark, dst)
     jvm.org.apache.hadoop.fs.FileUtil.copy(src_fs, src_path, dst_fs, dst_path, False, spark.sparkContext._jsc.hadoopConfiguration())
-
-
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file (overwriting one of the same name)."""
-    fs, hpath = _fs_and_path(spark, path)
-    out = fs.create(hpath, True)
-    try:
-        out.write(bytearray(text.encode("utf-8")))
-    finally:
-        out.close()

@@ -12,9 +12,20 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.operators.relational import latest_by_key
+from farebox.session import new_work_dir
 from farebox.sinks.tables import swap_in
 
 
+def _settled(keys: DataFrame) -> DataFrame:
+    """A table of keys written to the shared work folder, so that a join with it can split a hot key.
+
+    Spark does not split the other side of a join with keys aggregated in the same plan.
+    """
+    path = new_work_dir(keys.sparkSession, "merge-keys")
+    keys.write.parquet(path)
+    return keys.sparkSession.read.parquet(path)
+
+
 def _rows_appended(df: DataFrame, table: str) -> int:
     obs = Observation(f"append_{uuid.uuid4().hex[:8]}")
     spark = df.sparkSession
@@ -33,7 +44,7 @@ def target_keys(spark: SparkSession, table: str, key: str, prune_col: str | None
             cond = cond | F.col(prune_col).isNull()
         target = target.where(cond)
     # Distinct keys: a key repeated many times in the target cannot skew the lookup side.
-    return target.select(key).distinct()
+    return _settled(target.select(key).distinct())
 
 
 def batch_prune_values(batch: DataFrame, prune_col: str) -> list:
@@ -69,9 +80,9 @@ def first_file_rows(batch: DataFrame, key: str, order_col: str) -> DataFrame:
     Keeps, per key, all rows of the earliest file that holds it: the same rows
     as loading the files one by one with :func:`merge_insert_only`.  The first
     file per key is found with a partially aggregated ``min``, so a hot key is
-    reduced map-side; the join back relies on adaptive skew splitting.
+    reduced map-side and split in the join back.
     """
-    first = batch.groupBy(key).agg(F.min(order_col).alias("__first_file"))
+    first = _settled(batch.groupBy(key).agg(F.min(order_col).alias("__first_file")))
     return batch.join(first, key).where(F.col(order_col) == F.col("__first_file")).drop("__first_file")
 
 
@@ -93,14 +104,18 @@ def merge_files_insert_only(
 def merge_upsert(batch: DataFrame, table: str, keys: Sequence[str], version_col: str) -> DataFrame:
     """Replace rows whose key is in the batch and insert rows with new keys.
 
-    The batch is reduced to its latest version per key (``version_col``).  The
+    The batch is reduced to its latest version per key (``version_col``), and a version older
+    than the stored one is left out.  The
     new table contents are written to a fresh folder and swapped in, so readers
     never see a half-merged table.  Merging the same batch again changes nothing.
     """
     spark = batch.sparkSession
     keys = list(keys)
     current = spark.table(table)
-    latest = latest_by_key(batch.select(*current.columns), keys, version_col)
+    arrived = latest_by_key(batch.select(*current.columns), keys, version_col)
+    stored = current.select(*keys, F.col(version_col).alias("__stored"))
+    not_older = F.col("__stored").isNull() | (F.col(version_col) >= F.col("__stored"))
+    latest = arrived.join(stored, keys, "left").where(not_older).select(*current.columns)
     kept = current.join(latest.select(*keys), keys, "left_anti")
     return swap_in(kept.unionByName(latest), table)
 
@@ -108,19 +123,19 @@ def merge_upsert(batch: DataFrame, table: str, keys: Sequence[str], version_col:
 class KeyViolation(ValueError):
     """A batch would break a table's primary key; nothing was written."""
 
-    def __init__(self, null_keys: int, duplicate_keys: int, existing_keys: int):
+    def __init__(self, null_keys: int, duplicate_keys: int, existing_keys: int, offending_keys: int):
         self.null_keys = null_keys
         self.duplicate_keys = duplicate_keys
         self.existing_keys = existing_keys
-        self.offending_keys = duplicate_keys + existing_keys + (1 if null_keys else 0)
+        self.offending_keys = offending_keys
         super().__init__(
-            f"batch rejected: {null_keys} null key rows, {duplicate_keys} keys repeated in the batch, "
+            f"batch rejected for {offending_keys} keys: {null_keys} null key rows, {duplicate_keys} keys repeated in the batch, "
             f"{existing_keys} keys already stored"
         )
 
 
 def key_violations(batch: DataFrame, table: str, key: str) -> dict:
-    """Count null keys, keys repeated within the batch and batch keys already in ``table``.
+    """Count null keys, keys repeated within the batch, batch keys already in ``table``, and each offending key once.
 
     One aggregate over the batch's keys plus a semi-join against the stored keys.
     """
@@ -134,8 +149,9 @@ def key_violations(batch: DataFrame, table: str, key: str) -> dict:
         F.coalesce(F.sum(F.when(F.col(key).isNull(), F.col("n"))), F.lit(0)).alias("null_keys"),
         F.count_if(F.col(key).isNotNull() & (F.col("n") > 1)).alias("duplicate_keys"),
         F.count_if(F.col(key).isNotNull() & F.col("stored")).alias("existing_keys"),
+        F.count_if(F.col(key).isNull() | (F.col("n") > 1) | F.col("stored")).alias("offending_keys"),
     ).first()
-    return {k: int(row[k]) for k in ("null_keys", "duplicate_keys", "existing_keys")}
+    return {k: int(row[k]) for k in ("null_keys", "duplicate_keys", "existing_keys", "offending_keys")}
 
 
 def insert_with_primary_key(batch: DataFrame, table: str, key: str) -> int:
@@ -145,8 +161,8 @@ def insert_with_primary_key(batch: DataFrame, table: str, key: str) -> int:
     on any violation :class:`KeyViolation` is raised and nothing is written.
     """
     v = key_violations(batch, table, key)
-    if v["null_keys"] or v["duplicate_keys"] or v["existing_keys"]:
-        raise KeyViolation(v["null_keys"], v["duplicate_keys"], v["existing_keys"])
+    if v["offending_keys"]:
+        raise KeyViolation(**v)
     return _rows_appended(batch, table)
 
 

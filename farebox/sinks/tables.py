@@ -53,18 +53,28 @@ def create_table(
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({', '.join(cols)}) USING parquet{parts} LOCATION '{loc}'")
 
 
-def create_table_as(df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Materialize a query as a new table (replacing its registration) and return the table."""
-    spark = df.sparkSession
-    path = table_location(spark, name)
-    writer = df.write.mode("overwrite").format("parquet").option("path", path)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
+def _register(spark: SparkSession, name: str, path: str, schema: StructType, partition_by: Sequence[str]) -> DataFrame:
+    """Point ``name`` at data already written to ``path``, with all its partitions."""
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    parts = f" PARTITIONED BY ({', '.join(f'`{c}`' for c in partition_by)})" if partition_by else ""
     spark.sql(f"DROP TABLE IF EXISTS {name}")
-    writer.saveAsTable(name)
+    spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet{parts} LOCATION '{path}'")
+    if partition_by:
+        spark.catalog.recoverPartitions(name)
     return spark.table(name)
 
 
+def create_table_as(df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Materialize a query as a new table (replacing its registration) and return the table.
+
+    The rows are written first, so a failed write leaves an existing table as it was.
+    """
+    path = table_location(df.sparkSession, name)
+    writer = df.write.partitionBy(*partition_by) if partition_by else df.write
+    writer.parquet(path)
+    return _register(df.sparkSession, name, path, df.schema, partition_by)
+
+
 def materialize(df: DataFrame, name: str, kind: str = "table") -> DataFrame:
     """Publish a model as a temporary view (``kind='view'``) or a table (``kind='table'``)."""
     if kind == "view":
@@ -92,13 +102,19 @@ def truncate_reload(df: DataFrame, name: str) -> None:
 
 
 def swap_in(df: DataFrame, name: str) -> DataFrame:
-    """Replace a table's contents atomically for readers of the table name.
+    """Replace a table's contents with rows that may come from the table itself.
 
-    The data is written to a new folder first; only then is the table pointed
-    at it, so a reader sees either the old or the new rows, never a mix.
+    The data is written to a new folder first; only then is the table pointed at it, so a
+    reader never sees a mix.  A partitioned table is registered anew, because its old
+    partitions keep their folders otherwise.
     """
     spark = df.sparkSession
     path = table_location(spark, name)
+    parts = [column.name for column in spark.catalog.listColumns(name) if column.isPartition]
+    if parts:
+        schema = spark.table(name).schema
+        df.write.partitionBy(*parts).parquet(path)
+        return _register(spark, name, path, schema, parts)
     df.write.mode("errorifexists").parquet(path)
     spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
     spark.sql(f"REFRESH TABLE {name}")

@@ -13,7 +13,6 @@ from collections.abc import Callable, Iterator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.operators.relational import bounded_broadcast
 
 # A body that is an empty JSON array.
 EMPTY_PAGE_RE = r"^\s*\[\s*\]\s*$"
@@ -24,24 +23,11 @@ def is_empty_page(body) -> "F.Column":
     return F.regexp_like(body, F.lit(EMPTY_PAGE_RE))
 
 
-def unique_pages(pages: DataFrame, feed: str = "feed", page_no: str = "page_no", fetched_at: str = "fetched_at",
-                 max_repeats_broadcast: int = 1_000_000) -> DataFrame:
-    """One stored copy per (feed, page number): the earliest fetched.
+def unique_pages(pages: DataFrame, feed: str = "feed", page_no: str = "page_no", fetched_at: str = "fetched_at") -> DataFrame:
+    """One stored copy per (feed, page number): the earliest fetched; exact repeats count once.
 
-    Repeated pages are rare, so the repeated keys and their winning copy are
-    found from a projection without bodies; that small set is broadcast (after
-    its size is checked) and pages are filtered where they lie, so page bodies
-    are never shuffled.  A large set of repeats falls back to a shuffle.
+    Each task keeps its own earliest copy of a page before the shuffle.
     """
-    digest = F.xxhash64(F.col("body"))
-    keys = pages.select(feed, page_no, fetched_at, digest.alias("__h"))
-    repeats = keys.groupBy(feed, page_no).agg(
-        F.count(F.lit(1)).alias("__n"), F.min(F.struct(F.col(fetched_at).alias("t"), F.col("__h").alias("h"))).alias("__win")
-    ).where(F.col("__n") > 1).select(feed, page_no, "__win")
-    if repeats.limit(max_repeats_broadcast + 1).count() <= max_repeats_broadcast:
-        joined = pages.join(F.broadcast(repeats), [feed, page_no], "left")
-        keep = F.col("__win").isNull() | ((F.col(fetched_at) == F.col("__win.t")) & (digest == F.col("__win.h")))
-        return joined.where(keep).select(feed, page_no, fetched_at, "body")
     packed = F.struct(F.col(fetched_at).alias("t"), F.col("body").alias("b"))
     return pages.groupBy(feed, page_no).agg(F.min(packed).alias("__p")).select(
         feed, page_no, F.col("__p.t").alias(fetched_at), F.col("__p.b").alias("body")
@@ -52,11 +38,11 @@ def listing_pages(pages: DataFrame, feed: str = "feed", page_no: str = "page_no"
     """Pages of each feed's listing: unique pages numbered below the feed's first empty page.
 
     The end page of each feed comes from a body-free projection (a regular
-    expression test, no parsing) and is broadcast, one row per feed.
+    expression test, no parsing) and has one row per feed.
     """
     unique = unique_pages(pages, feed, page_no, fetched_at)
     ends = pages.where(is_empty_page(F.col("body"))).groupBy(feed).agg(F.min(page_no).alias("__end"))
-    joined = unique.join(bounded_broadcast(ends), feed, "left")
+    joined = unique.join(ends, feed, "left")
     kept = joined.where(F.col("__end").isNull() | (F.col(page_no) < F.col("__end"))).drop("__end")
     return kept.where(~is_empty_page(F.col("body")))
 
@@ -99,13 +85,11 @@ class PagedJsonReader:
     pass through the driver; page bodies stay on executors.
     """
 
-    def __init__(self, spark: SparkSession, fetch: Callable[[int], str], base_page: int = 1, wave: int = 8,
-                 max_waves: int = 100_000):
+    def __init__(self, spark: SparkSession, fetch: Callable[[int], str], base_page: int = 1, wave: int = 8):
         self.spark = spark
         self.fetch = fetch
         self.base_page = base_page
         self.wave = wave
-        self.max_waves = max_waves
 
     def _fetch_wave(self, first: int) -> DataFrame:
         fetch = self.fetch
@@ -124,7 +108,7 @@ class PagedJsonReader:
         """All pages before the first empty one, as ``page_no, body`` rows."""
         waves = []
         first = self.base_page
-        for _ in range(self.max_waves):
+        while True:
             # Checkpointed to the shared folder so a lost executor never refetches a page.
             wave = self._fetch_wave(first).checkpoint(eager=True)
             end = wave.where(is_empty_page(F.col("body"))).agg(F.min("page_no")).first()[0]

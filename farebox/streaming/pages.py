@@ -15,10 +15,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.operators.relational import bounded_broadcast
 from farebox.plans.api_rides import RIDES_DDL, typed_rides
 from farebox.sources.pages import is_empty_page, page_record_maps, unique_pages
-from farebox.streaming.trip_files import BATCH_COL, read_batches, write_batch
+from farebox.streaming.trip_files import BATCH_COL, MAX_FILE_AGE, read_batches, write_batch
 
 PAGE_SCHEMA = "feed string, page_no bigint, fetched_at timestamp_ntz, body string"
 EMITTED_SCHEMA = f"feed string, page_no bigint, {BATCH_COL} bigint"
@@ -41,7 +40,7 @@ def listed_new_pages(spark: SparkSession, batch: DataFrame, epoch_id: int, emitt
     prior_ends = read_batches(spark, ends_dir, ENDS_SCHEMA).where(F.col(BATCH_COL) < epoch_id).select("feed", "end_page")
     ends = prior_ends.unionByName(batch_ends).groupBy("feed").agg(F.min("end_page").alias("end_page"))
     listed = (
-        pages.join(bounded_broadcast(ends), "feed", "left")
+        pages.join(ends, "feed", "left")
         .where(F.col("end_page").isNull() | (F.col("page_no") < F.col("end_page")))
         .where(~is_empty_page(F.col("body")))
         .drop("end_page")
@@ -72,7 +71,7 @@ def ingest_page_stream(spark: SparkSession, watch_dir: str, out_dir: str, checkp
         finally:
             batch.unpersist()
 
-    pages = spark.readStream.schema(PAGE_SCHEMA).parquet(watch_dir)
+    pages = spark.readStream.schema(PAGE_SCHEMA).option("maxFileAge", MAX_FILE_AGE).parquet(watch_dir)
     query = (
         pages.writeStream.foreachBatch(handle)
         .option("checkpointLocation", checkpoint)
