@@ -142,7 +142,7 @@ def fused_report(model: str, df: DataFrame, row_tests: Sequence[RowTest]) -> Dat
 
 
 def with_key_matches(df: DataFrame, columns: Sequence[str], parent: DataFrame, field: str) -> tuple[DataFrame, dict]:
-    """Join each of ``columns`` to the parent's keys (broadcast after a size check).
+    """Join each of ``columns`` to the parent's keys (broadcast when small enough).
 
     Returns the joined frame and, per column, the name of a flag column that is
     true when the non-null value has no parent.

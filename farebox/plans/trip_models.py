@@ -111,7 +111,7 @@ def fact_trips(green: DataFrame, yellow: DataFrame, zones: DataFrame) -> DataFra
     """Both services' staged trips restricted to known pickup and dropoff zones, with zone names.
 
     Zones with borough ``Unknown`` count as unknown.  The zone dimension is
-    broadcast behind a size check, so the busiest pickup zone causes no skew.
+    broadcast when small enough, so the busiest pickup zone causes no skew.
     """
     trips = green.withColumn("service_type", F.lit("Green")).unionByName(yellow.withColumn("service_type", F.lit("Yellow")))
     known = zones.where(F.col("borough") != F.lit("Unknown"))

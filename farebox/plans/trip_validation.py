@@ -67,11 +67,6 @@ def quarantine_anomalies(raw: DataFrame, out_dir: str) -> DataFrame:
     return written.groupBy("filename", "reason").agg(F.count(F.lit(1)).alias("row_count"))
 
 
-def clean_rows(out_dir: str, spark: SparkSession) -> DataFrame:
-    """Clean rows written by :func:`quarantine_anomalies`."""
-    return spark.read.parquet(f"{out_dir}/by_reason").where(F.col("reason") == "clean").drop("reason")
-
-
 def quarantined_rows(out_dir: str, spark: SparkSession) -> DataFrame:
     """Quarantined rows with their reason, written by :func:`quarantine_anomalies`."""
     return spark.read.parquet(f"{out_dir}/by_reason").where(F.col("reason") != "clean")
