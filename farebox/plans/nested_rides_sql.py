@@ -42,6 +42,20 @@ BRAND_AVG_PRICE_SQL = f"""
 SELECT brand, round(avg(price), 2) AS avg_price FROM ({PRODUCT_RECORDS_SQL}) GROUP BY brand
 """
 
+PRODUCT_PRICE_HISTORY_SQL = f"""
+WITH observed AS (
+  SELECT product_id, fetched_at, arg_max(price, (doc_id, position)) AS price
+  FROM ({PRODUCT_RECORDS_SQL}) JOIN product_docs USING (doc_id)
+  WHERE product_id IS NOT NULL AND price IS NOT NULL GROUP BY product_id, fetched_at
+), marked AS (
+  SELECT *, lag(price) OVER (PARTITION BY product_id ORDER BY fetched_at) AS before FROM observed
+), starts AS (SELECT * FROM marked WHERE before IS DISTINCT FROM price)
+SELECT product_id, price, fetched_at AS valid_from,
+       lead(fetched_at) OVER (PARTITION BY product_id ORDER BY fetched_at) AS valid_to,
+       lead(fetched_at) OVER (PARTITION BY product_id ORDER BY fetched_at) IS NULL AS is_current
+FROM starts
+"""
+
 # Child rows without their opaque ids: list position, name and rating per passenger.
 NORMALIZE_RIDES_PASSENGERS_VALUES_SQL = """
 WITH e AS (SELECT generate_subscripts(passengers, 1) - 1 AS _list_idx, unnest(passengers) AS p FROM nested_rides)

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from farebox.functions.time import month_start_date
 from farebox.operators.aggregate import group_rounded_avg
 from farebox.operators.relational import keep_columns, sort_desc
 from farebox.sources.files import read_table
@@ -48,6 +49,41 @@ def brand_avg_price(products: DataFrame) -> DataFrame:
     return sort_desc(group_rounded_avg(kept, "brand", "price", 2, "avg_price"), ["avg_price"])
 
 
+def price_observations(docs: DataFrame) -> DataFrame:
+    """One price per product and fetch time; the highest document and its last element win."""
+    fields = F.from_json("record", "id bigint, price double")
+    priced = read_json_records(docs).select(
+        "fetched_at", "doc_id", "position", fields.id.alias("product_id"), fields.price.alias("price")
+    )
+    # The texts NaN and Infinity parse as doubles but are no prices.
+    numeric = priced.where(F.col("product_id").isNotNull() & (F.abs("price") < F.lit(float("inf"))))
+    return numeric.groupBy("product_id", "fetched_at").agg(F.max_by("price", F.struct("doc_id", "position")).alias("price"))
+
+
+def _price_starts(prices: DataFrame, within: list[str]) -> DataFrame:
+    """Observations whose price differs from the one before them in the same group."""
+    before = F.lag("price").over(Window.partitionBy(*within).orderBy("fetched_at"))
+    return prices.withColumn("__before", before).where(F.col("__before").isNull() | (F.col("__before") != F.col("price"))).drop("__before")
+
+
+def price_history(docs: DataFrame) -> DataFrame:
+    """Every price a product has had, with the time it held: ``[valid_from, valid_to)``.
+
+    Repeated prices are dropped within each month first, so that a product observed very
+    often reaches the window over its whole history with its price changes only.
+    """
+    monthly = price_observations(docs).withColumn("month", month_start_date("fetched_at"))
+    starts = _price_starts(_price_starts(monthly, ["product_id", "month"]), ["product_id"])
+    following = F.lead("fetched_at").over(Window.partitionBy("product_id").orderBy("fetched_at"))
+    versions = starts.select("product_id", "price", F.col("fetched_at").alias("valid_from"), following.alias("valid_to"))
+    return versions.withColumn("is_current", F.col("valid_to").isNull())
+
+
+def run_product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dated price history of every product in the fetched documents."""
+    return price_history(read_table(spark, data_dir, "product_docs"))
+
+
 def run_product_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """One flat row per product in the fetched product documents."""
     return product_records(read_table(spark, data_dir, "product_docs"))
