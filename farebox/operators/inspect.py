@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StructType
 
+from farebox.functions.casts import parse_timestamp, trim_ws
+
 
 def partition_stats(df: DataFrame, table_name: str, partition_col: str, id_format: str = "yyyyMMdd") -> DataFrame:
     """Rows per partition: ``table_name, partition_id, total_rows``, largest first.
@@ -64,3 +68,37 @@ def profile_table(df: DataFrame, exact: bool = True, rsd: float = 0.01) -> DataF
         (F.col("__rows") - F.col("non_null")).cast("bigint").alias("null_count"),
         F.col("distinct_count").cast("bigint").alias("distinct_count"),
     )
+
+
+def count_values(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Non-null values per column as rows ``column_name, value_count``, for each group of ``by``."""
+    columns = [c for c in df.columns if c not in by]
+    counted = df.groupBy(*by).agg(*[F.count(f"`{c}`").alias(c) for c in columns])
+    return counted.select(*by, F.inline(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`").alias("value_count")) for c in columns
+    ])))
+
+
+def text_types(df: DataFrame) -> DataFrame:
+    """The narrowest type that every value of each text column fits: ``column_name, data_type``.
+
+    White space around a value is ignored and a blank value counts as none.  All values
+    decide: one that does not fit changes the type.  A column without values is ``string``.
+    """
+    trimmed = df.select(*[trim_ws(f"`{c}`").alias(c) for c in df.columns])
+
+    def column_type(name: str):
+        value = F.col(f"`{name}`")
+        given = F.count_if(value != "")
+        whole = F.count_if(value.rlike(r"^[+-]?[0-9]+$") & value.try_cast("bigint").isNotNull())
+        number = F.count_if(value.rlike(r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"))
+        time = F.count_if(parse_timestamp(value).isNotNull())
+        return (
+            F.when(given == 0, "string").when(whole == given, "bigint").when(number == given, "double")
+            .when(time == given, "timestamp").otherwise("string")
+        )
+
+    types = trimmed.agg(*[column_type(c).alias(c) for c in df.columns])
+    return types.select(F.inline(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`").alias("data_type")) for c in df.columns
+    ])))

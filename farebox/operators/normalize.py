@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from farebox.functions.text import snake_case, snake_case_col
+from farebox.sinks.tables import create_table_as
 
 ROW_ID = "_row_id"
 PARENT_ID = "_parent_id"
@@ -113,20 +114,21 @@ def normalize_names(df: DataFrame) -> DataFrame:
     return df.toDF(*new)
 
 
+# Counts kept for each JSON field: values, times, whole numbers and numbers.
+FIELD_KINDS = ["given", "times", "whole", "numbers"]
+
 # Text that looks like a zone-less timestamp.
 TIMESTAMP_TEXT_RE = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
 
 
-def infer_json_field_types(records: DataFrame, record_col: str = "record") -> DataFrame:
-    """Name and type of every key found in JSON object texts.
-
-    One row per key (compared case-sensitively): ``source_name``, snake-cased
-    ``name`` and ``data_type`` over the key's non-null values - ``timestamp``
-    when all are ``yyyy-MM-dd HH:mm:ss`` strings, ``bigint`` when all are
-    integral numbers or digit strings, ``double`` when all are numbers,
-    ``string`` otherwise, null when the key never has a value.  Each record
-    is parsed twice: as text values (to keep a number's written form) and as
-    variants (to know whether a value was a string or a number).
+def count_field_kinds(records: DataFrame, record_col: str = "record") -> DataFrame:
+    """What the values of every key in JSON object texts look like, as counts that add up over loads.
+
+    One row per key (compared case-sensitively): ``source_name``, snake-cased ``name`` and the
+    numbers of non-null ``given`` values, of ``times`` (``yyyy-MM-dd HH:mm:ss`` strings), of
+    ``whole`` ones (integral numbers and digit strings) and of ``numbers``.  Each record is
+    parsed twice: as text values (to keep a number's written form) and as variants (to know
+    whether a value was a string or a number).
     """
     texts = F.from_json(F.col(record_col), "map<string,string>")
     kinds = F.from_json(F.col(record_col), "map<string,variant>")
@@ -137,22 +139,30 @@ def infer_json_field_types(records: DataFrame, record_col: str = "record") -> Da
     is_number = kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT") | kind.startswith("DECIMAL")
     flags = entries.select(
         "key",
-        (kind != "NULL").alias("nn"),
-        (is_string & text.rlike(TIMESTAMP_TEXT_RE)).alias("ts"),
-        ((is_number & text.rlike(r"^-?[0-9]+$")) | (is_string & text.rlike(r"^[0-9]+$"))).alias("int"),
-        is_number.alias("num"),
+        (kind != "NULL").alias("given"),
+        (is_string & text.rlike(TIMESTAMP_TEXT_RE)).alias("times"),
+        ((is_number & text.rlike(r"^-?[0-9]+$")) | (is_string & text.rlike(r"^[0-9]+$"))).alias("whole"),
+        is_number.alias("numbers"),
     )
-    per_key = flags.groupBy("key").agg(
-        F.count_if("nn").alias("nn"), F.count_if("ts").alias("ts"), F.count_if("int").alias("int"), F.count_if("num").alias("num"),
-    )
-    dtype = (
-        F.when(F.col("nn") == 0, F.lit(None).cast("string"))
-        .when(F.col("ts") == F.col("nn"), "timestamp")
-        .when(F.col("int") == F.col("nn"), "bigint")
-        .when(F.col("num") == F.col("nn"), "double")
+    counted = flags.groupBy("key").agg(*[F.count_if(c).alias(c) for c in FIELD_KINDS])
+    return counted.select(F.col("key").alias("source_name"), snake_case_col("key").alias("name"), *FIELD_KINDS)
+
+
+def type_of_kinds() -> Column:
+    """The type that all counted values of a field fit; null when it never had a value."""
+    given = F.col("given")
+    return (
+        F.when(given == 0, F.lit(None).cast("string"))
+        .when(F.col("times") == given, "timestamp")
+        .when(F.col("whole") == given, "bigint")
+        .when(F.col("numbers") == given, "double")
         .otherwise("string")
     )
-    return per_key.select(F.col("key").alias("source_name"), snake_case_col("key").alias("name"), dtype.alias("data_type"))
+
+
+def infer_json_field_types(records: DataFrame, record_col: str = "record") -> DataFrame:
+    """``source_name``, snake-cased ``name`` and ``data_type`` of every key found in JSON object texts."""
+    return count_field_kinds(records, record_col).select("source_name", "name", type_of_kinds().alias("data_type"))
 
 
 def typed_json_fields(records: DataFrame, fields: Sequence[tuple[str, str, str]], record_col: str = "record",
@@ -184,30 +194,36 @@ def typed_json_fields(records: DataFrame, fields: Sequence[tuple[str, str, str]]
     return with_map.select(*cols)
 
 
+def _is_wider(new: str, old: str) -> bool:
+    return new == "string" or (old, new) == ("bigint", "double")
+
+
 def evolve_schema(spark: SparkSession, table: str, batch: DataFrame) -> DataFrame:
-    """Add the batch's new columns to ``table`` and return the batch aligned to the new schema.
+    """Add the batch's new columns to ``table``, widen changed ones, and return the batch in the table's columns.
 
-    Older rows read the new columns as null.  A column whose type changed is
-    rejected rather than silently cast.
+    Older rows read new columns as null.  A whole number may become a double and any value
+    text; the table is then written anew, once for all its widened columns.  Any other change
+    of a column's type is rejected.
     """
     current = spark.table(table).schema
-    have = {f.name: f.dataType for f in current.fields}
-    new_cols = []
-    for f in batch.schema.fields:
-        if f.name not in have:
-            new_cols.append(f)
-        elif have[f.name] != f.dataType:
-            raise ValueError(f"column {f.name} changes type from {have[f.name].simpleString()} to {f.dataType.simpleString()}")
-    if new_cols:
-        spec = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in new_cols)
-        spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({spec})")
+    have = {f.name: f.dataType.simpleString() for f in current.fields}
+    wanted = {f.name: f.dataType.simpleString() for f in batch.schema.fields}
+    widened = {name: kind for name, kind in wanted.items() if name in have and have[name] != kind}
+    for name, kind in widened.items():
+        if not _is_wider(kind, have[name]):
+            raise ValueError(f"column {name} changes type from {have[name]} to {kind}")
+    if widened:
+        parts = [c.name for c in spark.catalog.listColumns(table) if c.isPartition]
+        rows = spark.table(table)
+        create_table_as(rows.select(*[F.col(f"`{c}`").cast(widened.get(c, have[c])).alias(c) for c in rows.columns]), table, parts)
+    added = [f"`{name}` {kind}" for name, kind in wanted.items() if name not in have]
+    if added:
+        spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({', '.join(added)})")
         spark.sql(f"REFRESH TABLE {table}")
-    target_cols = spark.table(table).columns
-    aligned = batch
-    for c in target_cols:
-        if c not in batch.columns:
-            aligned = aligned.withColumn(c, F.lit(None).cast(spark.table(table).schema[c].dataType))
-    return aligned.select(*target_cols)
+    target = spark.table(table).schema.fields
+    return batch.select(*[
+        F.col(f"`{f.name}`") if f.name in wanted else F.lit(None).cast(f.dataType).alias(f.name) for f in target
+    ])
 
 
 # Types a text column may be promoted to, narrowest first.

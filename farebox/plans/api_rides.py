@@ -19,7 +19,18 @@ from pyspark.sql import functions as F
 from farebox.functions.time import ntz_literal
 
 from farebox.operators.aggregate import avg_duration_minutes, min_max
-from farebox.operators.normalize import LOAD_ID, ROW_ID, evolve_schema, infer_json_field_types, stable_row_id, typed_json_fields
+from farebox.operators.inspect import count_values
+from farebox.operators.normalize import (
+    FIELD_KINDS,
+    LOAD_ID,
+    ROW_ID,
+    count_field_kinds,
+    evolve_schema,
+    infer_json_field_types,
+    stable_row_id,
+    type_of_kinds,
+    typed_json_fields,
+)
 from farebox.sinks.destination import Destination
 from farebox.sinks.merge import rows_equal_key, write_disposition
 from farebox.sinks.tables import create_table
@@ -186,16 +197,18 @@ def run_avg_ride_duration_minutes(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def load_with_inferred_schema(dest: Destination, records: DataFrame, target: str) -> dict:
-    """Load JSON records whose fields are inferred from this batch; the table gains new fields.
+    """Load JSON records whose fields and types are inferred; the table gains fields and widens types.
 
-    A field that is null throughout the batch gets no column yet; when a later
-    batch brings values for it, the column is added and older rows read null.
+    A field gets its column in the first run that brings a value for it; older rows read null.
+    Its type fits the values of all runs, which are known from the counts each run leaves
+    behind, so earlier records are not read again.
     """
     spark = dest.spark
     run_no, target_run = dest._next_numbers(target)
     load_id = f"{run_no:06d}-{uuid.uuid4().hex[:8]}"
-    inferred = [r.asDict() for r in infer_json_field_types(records).collect()]
-    fields = sorted((r["source_name"], r["name"], r["data_type"]) for r in inferred if r["data_type"] is not None)
+    dest.save_field_kinds(target, target_run, count_field_kinds(records))
+    seen = _types_over_runs(dest.field_kinds(target)).collect()
+    fields = sorted((r["source_name"], r["name"], r["data_type"]) for r in seen)
     typed = typed_rides(records, load_id, fields)
     if not spark.catalog.tableExists(dest.t(target)):
         ddl = ", ".join(f"{n} {_SQL_TYPES[t]}" for _, n, t in fields) + f", {ROW_ID} string, {LOAD_ID} string"
@@ -206,6 +219,23 @@ def load_with_inferred_schema(dest: Destination, records: DataFrame, target: str
     return {"run_no": run_no, "rows_loaded": written, "columns": [n for _, n, _ in fields]}
 
 
+def _types_over_runs(kinds: DataFrame) -> DataFrame:
+    """The type that the values of all runs fit, one row per field."""
+    total = kinds.groupBy("source_name", "name").agg(*[F.sum(c).alias(c) for c in FIELD_KINDS])
+    return total.select("source_name", "name", type_of_kinds().alias("data_type"))
+
+
+def evolved_columns(dest: Destination, target: str) -> DataFrame:
+    """Columns of a table loaded by :func:`load_with_inferred_schema`: the run that added each, types and values."""
+    kinds = dest.field_kinds(target)
+    added = kinds.groupBy("name").agg(
+        F.min("target_run").alias("added_by_run"), F.min_by(type_of_kinds(), "target_run").alias("type_when_added")
+    )
+    values = count_values(dest.spark.table(dest.t(target)).drop(LOAD_ID, ROW_ID)).withColumnRenamed("column_name", "name")
+    joined = added.join(_types_over_runs(kinds), "name").join(values, "name")
+    return joined.select(F.col("name").alias("column_name"), "added_by_run", "type_when_added", "data_type", "value_count")
+
+
 def run_rides_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two runs over the listing: first pages of each feed, then the rest; columns appear as values do."""
     dest = Destination(spark)

@@ -32,9 +32,14 @@ def make_dirs(spark: SparkSession, path: str) -> None:
     fs.mkdirs(hpath)
 
 
-def copy_file(spark: SparkSession, src: str, dst: str) -> None:
-    """Copy one file, e.g. to make it appear in a watched folder."""
-    jvm = spark.sparkContext._jvm
-    src_fs, src_path = _fs_and_path(spark, src)
-    dst_fs, dst_path = _fs_and_path(spark, dst)
-    jvm.org.apache.hadoop.fs.FileUtil.copy(src_fs, src_path, dst_fs, dst_path, False, spark.sparkContext._jsc.hadoopConfiguration())
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Full paths that match a glob pattern."""
+    fs, hpath = _fs_and_path(spark, pattern)
+    return sorted(str(s.getPath()) for s in fs.globStatus(hpath) or [])
+
+
+def rename(spark: SparkSession, src: str, dst: str) -> None:
+    """Give a file a new path on the same file system."""
+    fs, source = _fs_and_path(spark, src)
+    if not fs.rename(source, _fs_and_path(spark, dst)[1]):
+        raise RuntimeError(f"could not name {src} as {dst}")

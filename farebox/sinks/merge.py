@@ -12,18 +12,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.operators.relational import latest_by_key
-from farebox.session import new_work_dir
-from farebox.sinks.tables import swap_in
-
-
-def _settled(keys: DataFrame) -> DataFrame:
-    """A table of keys written to the shared work folder, so that a join with it can split a hot key.
-
-    Spark does not split the other side of a join with keys aggregated in the same plan.
-    """
-    path = new_work_dir(keys.sparkSession, "merge-keys")
-    keys.write.parquet(path)
-    return keys.sparkSession.read.parquet(path)
+from farebox.sinks.tables import settled, swap_in
 
 
 def _rows_appended(df: DataFrame, table: str) -> int:
@@ -44,7 +33,7 @@ def target_keys(spark: SparkSession, table: str, key: str, prune_col: str | None
             cond = cond | F.col(prune_col).isNull()
         target = target.where(cond)
     # Distinct keys: a key repeated many times in the target cannot skew the lookup side.
-    return _settled(target.select(key).distinct())
+    return settled(target.select(key).distinct(), "merge-keys")
 
 
 def batch_prune_values(batch: DataFrame, prune_col: str) -> list:
@@ -82,7 +71,7 @@ def first_file_rows(batch: DataFrame, key: str, order_col: str) -> DataFrame:
     file per key is found with a partially aggregated ``min``, so a hot key is
     reduced map-side and split in the join back.
     """
-    first = _settled(batch.groupBy(key).agg(F.min(order_col).alias("__first_file")))
+    first = settled(batch.groupBy(key).agg(F.min(order_col).alias("__first_file")), "first-files")
     return batch.join(first, key).where(F.col(order_col) == F.col("__first_file")).drop("__first_file")
 
 

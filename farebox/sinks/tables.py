@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from farebox.functions.time import day_of
+from farebox.session import new_work_dir
 
 
 def _database_location(spark: SparkSession, table: str) -> str:
@@ -75,6 +76,17 @@ def create_table_as(df: DataFrame, name: str, partition_by: Sequence[str] = ())
     return _register(df.sparkSession, name, path, df.schema, partition_by)
 
 
+def settled(df: DataFrame, purpose: str) -> DataFrame:
+    """The rows written to the shared work folder and read back, so later steps read them unchanged.
+
+    A join with a settled side can also split a hot key, which Spark does not do when that
+    side is aggregated in the same plan.
+    """
+    path = new_work_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def materialize(df: DataFrame, name: str, kind: str = "table") -> DataFrame:
     """Publish a model as a temporary view (``kind='view'``) or a table (``kind='table'``)."""
     if kind == "view":
@@ -121,9 +133,11 @@ def swap_in(df: DataFrame, name: str) -> DataFrame:
     return spark.table(name)
 
 
-def write_files(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "errorifexists") -> None:
+def write_files(
+    df: DataFrame, path: str, fmt: str = "parquet", mode: str = "errorifexists", options: Mapping[str, str] | None = None
+) -> None:
     """Write a dataset as Parquet, CSV (with header) or JSON lines."""
-    writer = df.write.mode(mode).format(fmt)
+    writer = df.write.mode(mode).format(fmt).options(**(options or {}))
     if fmt == "csv":
         writer = writer.option("header", "true")
     writer.save(path)

@@ -72,6 +72,20 @@ def read_csv_strict(spark: SparkSession, path: str | Sequence[str], schema: Stru
     return _csv_reader(spark, schema, "FAILFAST").csv(paths)
 
 
+def empty_text_as_null(df: DataFrame) -> DataFrame:
+    """Quoted empty fields of a CSV file read as null, like unquoted ones."""
+    return df.select(*[
+        F.nullif(F.col(f"`{f.name}`"), F.lit("")).alias(f.name) if f.dataType.typeName() == "string" else F.col(f"`{f.name}`")
+        for f in df.schema.fields
+    ])
+
+
+def read_csv_text(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Headered CSV files with every column as text, white space kept."""
+    kept = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+    return spark.read.options(header="true", **kept).csv(list(paths))
+
+
 def with_source_file(df: DataFrame, alias: str = "filename") -> DataFrame:
     """Add the name of the file each row was read from (file scans only)."""
     return df.withColumn(alias, F.col("_metadata.file_name"))
@@ -126,6 +140,12 @@ def external_csv_table(
     return view
 
 
+def rejected_line_counts(spark: SparkSession, name: str) -> DataFrame:
+    """Short lines per file that the external CSV table ``name`` rejects."""
+    short = spark.table(f"{name.replace('.', '_')}_short_lines")
+    return short.groupBy("filename").agg(F.count(F.lit(1)).alias("rejected_lines"))
+
+
 def _typed_text(field: StructField):
     text = F.col(f"`{field.name}`")
     if field.dataType.simpleString() == "string":

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, StructField, StructType
+
+from farebox.sinks.fs import matching_paths
 
 
 def read_json_records(spark: SparkSession, path: str | Sequence[str], records_key: str | None = None,
@@ -40,6 +43,37 @@ def external_parquet_table(spark: SparkSession, name: str, location: str) -> Dat
     return spark.table(name)
 
 
+def _in_type(column: str, field: StructField):
+    """A stored column in its declared type; a number with a fraction does not pass as a whole one."""
+    value = F.col(f"`{column}`")
+    if field.dataType.typeName() != "long":
+        return value.cast(field.dataType).alias(field.name)
+    whole = value.cast("bigint")
+    fraction = F.raise_error(F.concat(F.lit(f"{field.name} is no whole number: "), value.cast("string"))).cast("bigint")
+    return F.when(value.isNull() | (whole == value), whole).otherwise(fraction).alias(field.name)
+
+
+def external_parquet_files(spark: SparkSession, name: str, pattern: str, schema: StructType) -> DataFrame:
+    """One view over the Parquet files that match ``pattern``, in declared types, with each row's ``filename``.
+
+    The files stay as they are.  Files that store a column in different types are read
+    apart, each group in one scan.  Declaring the view again takes in files added since.
+    """
+    groups: dict[tuple, list[str]] = {}
+    for path in matching_paths(spark, pattern):
+        stored = spark.read.parquet(path).schema
+        groups.setdefault(tuple((f.name, f.dataType.simpleString()) for f in stored.fields), []).append(path)
+    if not groups:
+        raise FileNotFoundError(f"no file matches {pattern}")
+    parts = [
+        spark.read.parquet(*paths).select(*[_in_type(f.name, f) for f in schema.fields], F.col("_metadata.file_name").alias("filename"))
+        for paths in groups.values()
+    ]
+    rows = reduce(DataFrame.unionByName, parts)
+    rows.createOrReplaceTempView(name)
+    return rows
+
+
 def load_seed(spark: SparkSession, path: str, column_types: Mapping[str, str] | None = None,
               table: str | None = None) -> DataFrame:
     """Load a small lookup CSV with a header; ``column_types`` overrides chosen columns' types.
