@@ -120,22 +120,22 @@ def _monthly_load(spark: SparkSession, data_dir: str, service: str, binary: bool
     raw = read_table(spark, data_dir, f"{service}_trips")
     db = new_database(spark, f"{service}_load")
     table = f"{db}.{service}_tripdata"
-    files = monthly_files(raw)
-    load_files_in_order(raw, table, service, files, binary)
+    load_months_one_job(raw, table, service, binary)
     # A rerun of a loaded month must insert nothing.
-    again = load_month(raw.where(F.col("filename") == files[0]), table, service, binary) if files else 0
+    first = raw.agg(F.min_by("filename", file_order("filename"))).first()[0]
+    again = load_month(raw.where(F.col("filename") == first), table, service, binary)
     if again:
-        raise RuntimeError(f"reloading {files[0]} inserted {again} rows")
+        raise RuntimeError(f"reloading {first} inserted {again} rows")
     return loaded_rows(spark, table)
 
 
 def run_monthly_load_yellow(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Yellow monthly files loaded one after another into an empty target."""
+    """Yellow monthly files loaded into an empty target; the earliest file keeps a shared fingerprint."""
     return _monthly_load(spark, data_dir, "yellow")
 
 
 def run_monthly_load_green(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Green monthly files loaded one after another into an empty target."""
+    """Green monthly files loaded into an empty target; the earliest file keeps a shared fingerprint."""
     return _monthly_load(spark, data_dir, "green")
 
 
@@ -175,12 +175,12 @@ def _month_label(filename: str) -> str | None:
 
 
 def run_backfill_trip_months(spark: SparkSession, data_dir: str) -> DataFrame:
-    """March-June loaded month by month, then December 2023-February 2024 backfilled in one job (twice)."""
+    """March-June loaded first, then December 2023-February 2024 backfilled (twice)."""
     raw = read_table(spark, data_dir, "yellow_trips")
     db = new_database(spark, "yellow_backfill")
     table = f"{db}.yellow_tripdata"
     later = [f for f in monthly_files(raw) if _month_label(f) in set(months_between("2024-03", "2024-06"))]
-    load_files_in_order(raw, table, "yellow", later)
+    load_months_one_job(raw.where(F.col("filename").isin(later)), table, "yellow")
     backfill(raw, table, "yellow", "2023-12", "2024-02")
     second = backfill(raw, table, "yellow", "2023-12", "2024-02")
     if second["inserted"]:
