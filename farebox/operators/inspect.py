@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, StructType
+from pyspark.sql.types import DoubleType, FloatType, StructField, StructType
 
 from farebox.functions.casts import parse_timestamp, trim_ws
 
@@ -42,21 +43,36 @@ def describe_dataset(spark: SparkSession, database: str) -> DataFrame:
     return spark.createDataFrame(rows, DESCRIBE_SCHEMA)
 
 
+def _profile_column(df: DataFrame, field: StructField) -> DataFrame:
+    """One row with a column's type, row count, null count and exact distinct count."""
+    # Grouping treats 0.0 and -0.0 as one value.
+    values = df.select(F.col(f"`{field.name}`").alias("value")).groupBy("value").agg(F.count(F.lit(1)).alias("n"))
+    return values.agg(
+        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("row_count"),
+        F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).cast("bigint").alias("null_count"),
+        F.count("value").alias("distinct_count"),
+    ).select(
+        F.lit(field.name).alias("column_name"), F.lit(field.dataType.simpleString()).alias("data_type"),
+        "row_count", "null_count", "distinct_count",
+    )
+
+
 def profile_table(df: DataFrame, exact: bool = True, rsd: float = 0.01) -> DataFrame:
     """Per column: type, row count, null count and distinct count of non-null values.
 
-    All columns are profiled in one aggregate; floating zeros of either sign
-    count as one value.  Exact distinct counts make Spark expand each row once
-    per column before the shuffle; ``exact=False`` uses HyperLogLog sketches
-    (relative error ``rsd``) merged map-side instead, for very large tables.
+    Floating zeros of either sign count as one value.  For exact distinct counts each
+    column is read on its own and its equal values are counted before the shuffle, so a
+    frequent value costs no more than a rare one.  ``exact=False`` profiles all columns in
+    one pass with HyperLogLog sketches (relative error ``rsd``).
     """
+    if exact:
+        return reduce(DataFrame.unionByName, [_profile_column(df, f) for f in df.schema.fields])
     aggs = [F.count(F.lit(1)).alias("__rows")]
     for i, f in enumerate(df.schema.fields):
         c = F.col(f"`{f.name}`")
         if isinstance(f.dataType, (DoubleType, FloatType)):
             c = F.when(c == 0, F.lit(0.0).cast(f.dataType)).otherwise(c)
-        distinct = F.count_distinct(c) if exact else F.approx_count_distinct(c, rsd)
-        aggs += [F.count(c).alias(f"n{i}"), distinct.alias(f"d{i}")]
+        aggs += [F.count(c).alias(f"n{i}"), F.approx_count_distinct(c, rsd).alias(f"d{i}")]
     wide = df.agg(*aggs)
     stack = ", ".join(
         f"'{f.name}', '{f.dataType.simpleString()}', n{i}, d{i}" for i, f in enumerate(df.schema.fields)
