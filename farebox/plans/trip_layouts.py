@@ -8,6 +8,7 @@ because Spark prunes only on the partition column itself.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from farebox.operators.relational import filter_date_between, filter_timestamp_r
 from farebox.plans.trip_models import load_zone_lookup
 from farebox.plans.trip_schemas import LEGACY_YELLOW_RENAMES, YELLOW_DDL
 from farebox.session import new_database, new_work_dir
+from farebox.sinks.fs import content_version, path_exists
 from farebox.sinks.tables import create_table, create_table_as, insert_select, write_clustered, write_partitioned
 from farebox.sources.files import read_table, table_path
 
@@ -44,9 +46,26 @@ def run_clustered_trips_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return clustered_trips(read_table(spark, data_dir, "yellow_trips"), new_work_dir(spark, "yellow_by_dropoff_day"))
 
 
+def stored_layout(spark: SparkSession, data_dir: str, layout: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+    """Yellow trips in a day layout, written once per session and read again by later reports.
+
+    The layout is written anew when a file of the source table has changed.
+    """
+    source = table_path(data_dir, "yellow_trips")
+    key = f"farebox.layout.{layout.__name__}.{source}"
+    version = content_version(spark, source)
+    written, _, path = spark.conf.get(key, "").partition(" ")
+    if written == version and path_exists(spark, path):
+        return spark.read.parquet(path)
+    path = new_work_dir(spark, layout.__name__)
+    table = layout(read_table(spark, data_dir, "yellow_trips"), path)
+    spark.conf.set(key, f"{version} {path}")
+    return table
+
+
 def run_trip_day_partition_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per pickup-day partition of the partitioned yellow table, largest first."""
-    table = run_partitioned_trips_table(spark, data_dir)
+    table = stored_layout(spark, data_dir, partitioned_trips)
     return partition_stats(table, "yellow_trips", "pickup_day")
 
 
@@ -62,7 +81,7 @@ def vendor_trips_in_range(by_pickup_day: DataFrame, vendor: str, first_day, last
 
 def run_vendor_trips_in_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vendor 1 trips picked up 1 February - 31 May 2024, read from the pickup-day layout."""
-    table = run_partitioned_trips_table(spark, data_dir)
+    table = stored_layout(spark, data_dir, partitioned_trips)
     return vendor_trips_in_range(table, *VENDOR_RANGE)
 
 
@@ -80,13 +99,13 @@ def vendors_timestamp_range(by_dropoff_day: DataFrame, lo, hi) -> DataFrame:
 
 def run_vendors_in_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vendors with dropoffs on 1-15 March 2024, read from the dropoff-day layout."""
-    table = run_clustered_trips_table(spark, data_dir)
+    table = stored_layout(spark, data_dir, clustered_trips)
     return vendors_in_date_range(table, dt.date(2024, 3, 1), dt.date(2024, 3, 15))
 
 
 def run_vendors_timestamp_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vendors with dropoffs from 1 March 00:00 to 15 March 00:00, read from the dropoff-day layout."""
-    table = run_clustered_trips_table(spark, data_dir)
+    table = stored_layout(spark, data_dir, clustered_trips)
     return vendors_timestamp_range(table, dt.datetime(2024, 3, 1), dt.datetime(2024, 3, 15))
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
 def _fs_and_path(spark: SparkSession, path: str):
@@ -26,6 +27,17 @@ def list_dir(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath()) for s in fs.listStatus(hpath))
 
 
+def content_version(spark: SparkSession, path: str) -> str:
+    """A text that changes whenever a file under ``path`` is added, removed or rewritten.
+
+    Spark lists the files; their contents are not read.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    known = F.xxhash64("path", "length", "modificationTime")
+    row = files.agg(F.count(F.lit(1)).alias("files"), F.bit_xor(known).alias("digest")).first()
+    return f"{row['files']}-{row['digest']}"
+
+
 def make_dirs(spark: SparkSession, path: str) -> None:
     """Create ``path`` and its parents."""
     fs, hpath = _fs_and_path(spark, path)
