@@ -20,6 +20,7 @@ from farebox.functions.time import seconds_between, weekday_monday1
 from farebox.operators.relational import join_dimension
 from farebox.plans.trip_models import TripModels
 from farebox.session import new_work_dir
+from farebox.sinks.tables import settled
 
 # Training and evaluation periods (pickup dates, inclusive).
 TRAIN_DAYS = (dt.date(2024, 1, 1), dt.date(2024, 5, 31))
@@ -67,16 +68,12 @@ def tip_pipeline(seed: int = 7) -> Pipeline:
 
 def train_and_evaluate(features: DataFrame, model_path: str) -> DataFrame:
     """Fit on the training period, save the model, and report RMSE against the mean-tip baseline."""
+    features = settled(features, "tip-features")
     train = features.where(F.col("pickup_date").between(*TRAIN_DAYS) & F.col("label").isNotNull())
     test = features.where(F.col("pickup_date").between(*TEST_DAYS) & F.col("label").isNotNull())
-    train = train.persist()
-    try:
-        model: PipelineModel = tip_pipeline().fit(train)
-        model.write().save(model_path)
-        mean_tip = train.agg(F.avg("label")).first()[0]
-        n_train = train.count()
-    finally:
-        train.unpersist()
+    model: PipelineModel = tip_pipeline().fit(train)
+    model.write().save(model_path)
+    mean_tip, n_train = train.agg(F.avg("label"), F.count(F.lit(1))).first()
     scored = model.transform(test).withColumn("baseline", F.lit(mean_tip))
     errors = scored.agg(
         F.count(F.lit(1)).alias("test_rows"),

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +24,7 @@ from farebox.operators.quality import (
 )
 from farebox.plans.trip_models import TripModels, dim_zones, fact_trips, load_zone_lookup, monthly_zone_revenue, stg_green_trips, stg_yellow_trips
 from farebox.session import new_database
-from farebox.sinks.tables import materialize
+from farebox.sinks.tables import materialize, settled
 
 # Payment codes a staged trip may carry.
 ACCEPTED_PAYMENT_TYPES = [1, 2, 3, 4, 5, 6]
@@ -98,28 +97,24 @@ def build_trip_models(spark: SparkSession, data_dir: str, database: str | None =
     db = database or new_database(spark, "trip_models")
     raw = TripModels(spark, data_dir)
     lookup = materialize(load_zone_lookup(raw.raw("taxi_zones")), f"{db}.taxi_zone_lookup", "table")
-    # Staging stays a view; it is persisted for the build because the fact
-    # table and the staging tests (two passes per model) all read it.
-    stg_green = stg_green_trips(raw.raw("green_trips")).persist(StorageLevel.MEMORY_AND_DISK)
-    stg_yellow = stg_yellow_trips(raw.raw("yellow_trips")).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        materialize(stg_green, f"{db}_stg_green_trips", "view")
-        materialize(stg_yellow, f"{db}_stg_yellow_trips", "view")
-        zones = materialize(dim_zones(lookup), f"{db}.dim_zones", "table")
-        fact = materialize(fact_trips(stg_green, stg_yellow, zones), f"{db}.fact_trips", "table")
-        mart = materialize(monthly_zone_revenue(fact), f"{db}.monthly_zone_revenue", "table")
-        mart_test = DataTest("monthly_zone_revenue", "not_null", "revenue_monthly_total_amount", "error",
-                             lambda: check_not_null(mart, "revenue_monthly_total_amount"))
-        report_df = (
-            staging_report("stg_green_trips", stg_green, lookup, "error")
-            .unionByName(staging_report("stg_yellow_trips", stg_yellow, lookup, "warn"))
-            .unionByName(quality_report(spark, [mart_test]))
-        )
-        report = materialize(report_df, f"{db}.data_test_report", "table")
-        rows = [r.asDict() for r in report.collect()]
-    finally:
-        stg_green.unpersist()
-        stg_yellow.unpersist()
+    # Staging stays a view, over rows written once: the fact table and the staging tests
+    # (two passes per model) all read them.
+    stg_green = settled(stg_green_trips(raw.raw("green_trips")), "staged-green-trips")
+    stg_yellow = settled(stg_yellow_trips(raw.raw("yellow_trips")), "staged-yellow-trips")
+    materialize(stg_green, f"{db}_stg_green_trips", "view")
+    materialize(stg_yellow, f"{db}_stg_yellow_trips", "view")
+    zones = materialize(dim_zones(lookup), f"{db}.dim_zones", "table")
+    fact = materialize(fact_trips(stg_green, stg_yellow, zones), f"{db}.fact_trips", "table")
+    mart = materialize(monthly_zone_revenue(fact), f"{db}.monthly_zone_revenue", "table")
+    mart_test = DataTest("monthly_zone_revenue", "not_null", "revenue_monthly_total_amount", "error",
+                         lambda: check_not_null(mart, "revenue_monthly_total_amount"))
+    report_df = (
+        staging_report("stg_green_trips", stg_green, lookup, "error")
+        .unionByName(staging_report("stg_yellow_trips", stg_yellow, lookup, "warn"))
+        .unionByName(quality_report(spark, [mart_test]))
+    )
+    report = materialize(report_df, f"{db}.data_test_report", "table")
+    rows = [r.asDict() for r in report.collect()]
     if raise_on_error:
         enforce(rows)
     return {"database": db, "report": rows}

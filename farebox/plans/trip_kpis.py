@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from farebox.functions.time import day_of, month_start, seconds_between
 from farebox.operators.aggregate import exact_mean
-from farebox.plans.trip_models import TripModels
+from farebox.plans.trip_models import TripModels, fact_trips
+from farebox.sinks.tables import settled
 
 
 def monthly_service_kpis(fact: DataFrame) -> DataFrame:
@@ -41,13 +42,16 @@ def daily_quality_summary(models: TripModels) -> DataFrame:
             )
         )
     raw = raws[0].unionByName(raws[1])
+    # Written once: both the staged and the fact counts read the staged rows.
+    yellow = settled(models.stg_yellow(), "staged-yellow-trips")
+    green = settled(models.stg_green(), "staged-green-trips")
     staged = (
-        models.stg_yellow().withColumn("service_type", F.lit("Yellow"))
-        .unionByName(models.stg_green().withColumn("service_type", F.lit("Green")))
+        yellow.withColumn("service_type", F.lit("Yellow"))
+        .unionByName(green.withColumn("service_type", F.lit("Green")))
         .groupBy("service_type", day_of("pickup_datetime").alias("pickup_date"))
         .agg(F.count(F.lit(1)).alias("staged_rows"))
     )
-    fact = models.fact().groupBy("service_type", day_of("pickup_datetime").alias("pickup_date")).agg(
+    fact = fact_trips(green, yellow, models.zones()).groupBy("service_type", day_of("pickup_datetime").alias("pickup_date")).agg(
         F.count(F.lit(1)).alias("fact_rows")
     )
     keys = ["service_type", "pickup_date"]

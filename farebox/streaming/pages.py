@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.plans.api_rides import RIDES_DDL, typed_rides
+from farebox.sinks.tables import settled
 from farebox.sources.pages import is_empty_page, page_record_maps, unique_pages
 from farebox.streaming.trip_files import BATCH_COL, MAX_FILE_AGE, read_batches, write_batch
 
@@ -58,18 +59,11 @@ def ingest_page_stream(spark: SparkSession, watch_dir: str, out_dir: str, checkp
     emitted_dir, ends_dir = _state_dirs(out_dir)
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        batch.persist()
-        try:
-            fresh, batch_ends = listed_new_pages(spark, batch, epoch_id, emitted_dir, ends_dir)
-            fresh = fresh.persist()
-            try:
-                write_batch(typed_rides(page_record_maps(fresh)), out_dir, epoch_id)
-                write_batch(fresh.select("feed", "page_no"), emitted_dir, epoch_id)
-                write_batch(batch_ends, ends_dir, epoch_id)
-            finally:
-                fresh.unpersist()
-        finally:
-            batch.unpersist()
+        fresh, batch_ends = listed_new_pages(spark, batch, epoch_id, emitted_dir, ends_dir)
+        fresh = settled(fresh, "new-pages")
+        write_batch(typed_rides(page_record_maps(fresh)), out_dir, epoch_id)
+        write_batch(fresh.select("feed", "page_no"), emitted_dir, epoch_id)
+        write_batch(batch_ends, ends_dir, epoch_id)
 
     pages = spark.readStream.schema(PAGE_SCHEMA).option("maxFileAge", MAX_FILE_AGE).parquet(watch_dir)
     query = (
