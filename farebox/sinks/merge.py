@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.operators.relational import latest_by_key
-from farebox.sinks.tables import settled, swap_in
+from farebox.sinks.tables import settled, swap_in, swap_in_partitions
 
 
 def _rows_appended(df: DataFrame, table: str) -> int:
@@ -23,15 +23,20 @@ def _rows_appended(df: DataFrame, table: str) -> int:
     return int(obs.get["rows"])
 
 
+def in_partitions(df: DataFrame, prune_col: str, values: list) -> DataFrame:
+    """Rows whose partition column holds one of ``values``, which may include null."""
+    known = [v for v in values if v is not None]
+    cond = F.col(prune_col).isin(known) if known else F.lit(False)
+    if any(v is None for v in values):
+        cond = cond | F.col(prune_col).isNull()
+    return df.where(cond)
+
+
 def target_keys(spark: SparkSession, table: str, key: str, prune_col: str | None, prune_values: list | None) -> DataFrame:
     """Distinct keys of ``table``, read only from the partitions in ``prune_values`` when given."""
     target = spark.table(table)
     if prune_col is not None and prune_values is not None:
-        known = [v for v in prune_values if v is not None]
-        cond = F.col(prune_col).isin(known) if known else F.lit(False)
-        if any(v is None for v in prune_values):
-            cond = cond | F.col(prune_col).isNull()
-        target = target.where(cond)
+        target = in_partitions(target, prune_col, prune_values)
     # Distinct keys: a key repeated many times in the target cannot skew the lookup side.
     return settled(target.select(key).distinct(), "merge-keys")
 
@@ -90,23 +95,35 @@ def merge_files_insert_only(
     return _rows_appended(fresh, table)
 
 
-def merge_upsert(batch: DataFrame, table: str, keys: Sequence[str], version_col: str) -> DataFrame:
+def key_bucket(keys: Sequence[str], buckets: int) -> Column:
+    """A number from 0 to ``buckets`` - 1 that depends only on the key, to partition an upserted table by."""
+    return F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
+
+
+def merge_upsert(
+    batch: DataFrame, table: str, keys: Sequence[str], version_col: str, prune_col: str | None = None
+) -> DataFrame:
     """Replace rows whose key is in the batch and insert rows with new keys.
 
     The batch is reduced to its latest version per key (``version_col``), and a version older
     than the stored one is left out.  The
     new table contents are written to a fresh folder and swapped in, so readers
     never see a half-merged table.  Merging the same batch again changes nothing.
+    When ``table`` is partitioned by ``prune_col``, a :func:`key_bucket` of its keys, only
+    the partitions of the batch's keys are read and rewritten, one after another.
     """
     spark = batch.sparkSession
     keys = list(keys)
     current = spark.table(table)
+    if prune_col is not None:
+        current = in_partitions(current, prune_col, batch_prune_values(batch, prune_col))
     arrived = latest_by_key(batch.select(*current.columns), keys, version_col)
     stored = current.select(*keys, F.col(version_col).alias("__stored"))
     not_older = F.col("__stored").isNull() | (F.col(version_col) >= F.col("__stored"))
     latest = arrived.join(stored, keys, "left").where(not_older).select(*current.columns)
     kept = current.join(latest.select(*keys), keys, "left_anti")
-    return swap_in(kept.unionByName(latest), table)
+    merged = kept.unionByName(latest)
+    return swap_in(merged, table) if prune_col is None else swap_in_partitions(merged, table)
 
 
 class KeyViolation(ValueError):

@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from farebox.functions.time import day_of
 from farebox.session import new_work_dir
+from farebox.sinks.fs import list_dir
 
 
 def _database_location(spark: SparkSession, table: str) -> str:
@@ -133,6 +134,28 @@ def swap_in(df: DataFrame, name: str) -> DataFrame:
     return spark.table(name)
 
 
+def swap_in_partitions(df: DataFrame, name: str) -> DataFrame:
+    """Replace the partitions that the rows of ``df`` fall in and leave the others untouched.
+
+    ``df`` may read the table, and must hold all rows of those partitions.  The table is
+    partitioned by one integer column without nulls.  New files are complete before a
+    partition is pointed at them; partitions switch one after another.
+    """
+    spark = df.sparkSession
+    path = table_location(spark, name)
+    column = next(c.name for c in spark.catalog.listColumns(name) if c.isPartition)
+    df.hint("rebalance", column).write.partitionBy(column).parquet(path)
+    known = {row[0] for row in spark.sql(f"SHOW PARTITIONS {name}").collect()}
+    for folder in list_dir(spark, path):
+        partition = folder.rsplit("/", 1)[-1]
+        if partition in known:
+            spark.sql(f"ALTER TABLE {name} PARTITION ({partition}) SET LOCATION '{folder}'")
+        elif partition.startswith(f"{column}="):
+            spark.sql(f"ALTER TABLE {name} ADD PARTITION ({partition}) LOCATION '{folder}'")
+    spark.sql(f"REFRESH TABLE {name}")
+    return spark.table(name)
+
+
 def write_files(
     df: DataFrame, path: str, fmt: str = "parquet", mode: str = "errorifexists", options: Mapping[str, str] | None = None
 ) -> None:

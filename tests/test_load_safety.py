@@ -14,7 +14,8 @@ from farebox.operators.graph import weighted_pagerank
 from farebox.plans.products import product_records
 from farebox.plans.trip_schemas import schema_of
 from farebox.session import new_database
-from farebox.sinks.merge import KeyViolation, insert_with_primary_key, merge_upsert, write_disposition
+from farebox.plans.trip_layouts import partitioned_trips, run_vendor_trips_in_range, stored_layout
+from farebox.sinks.merge import KeyViolation, insert_with_primary_key, key_bucket, merge_upsert, write_disposition
 from farebox.sinks.tables import create_table, create_table_as
 from farebox.sources.pages import PagedJsonReader, unique_pages
 from farebox.streaming.trip_files import ingest_new_files, ingested_rows
@@ -84,6 +85,36 @@ def test_upsert_keeps_the_newer_version_and_replace_works_on_partitions(spark):
     assert [tuple(r) for r in spark.table(table).collect()] == [(9, 9, "a")]
 
 
+def test_an_upsert_rewrites_only_the_buckets_of_its_keys(spark):
+    table = f"{new_database(spark, 'buckets')}.t"
+    create_table(spark, table, "k long, v long, b int", partition_by=["b"])
+    frame = lambda rows: spark.createDataFrame(rows, "k long, v long").withColumn("b", key_bucket(["k"], 8))
+    files = lambda: dict(map(tuple, spark.table(table).select("b", F.input_file_name()).distinct().collect()))
+    merge_upsert(frame([(k, 1) for k in range(40)]), table, ["k"], "v", prune_col="b")
+    before = files()
+    merge_upsert(frame([(3, 2), (3, 0)]), table, ["k"], "v", prune_col="b")
+    after = files()
+    touched = frame([(3, 2)]).first()["b"]
+    assert {b for b in after if after[b] != before[b]} == {touched}
+    merge_upsert(frame([]), table, ["k"], "v", prune_col="b")
+    assert files() == after
+    assert {(r["k"], r["v"]) for r in spark.table(table).collect()} == {(k, 2 if k == 3 else 1) for k in range(40)}
+    assert spark.table(table).count() == 40
+
+
+def test_a_day_layout_is_reused_until_its_source_changes(spark, scratch):
+    def write(vendors):
+        rows = spark.createDataFrame([(v,) for v in vendors], "VendorID string")
+        rows.withColumn("tpep_pickup_datetime", F.expr("timestamp_ntz'2024-03-01 10:00:00'")).write.mode("append").parquet(
+            f"{scratch}/yellow_trips.parquet")
+
+    write(["1"])
+    first = stored_layout(spark, scratch, partitioned_trips)
+    assert stored_layout(spark, scratch, partitioned_trips).inputFiles() == first.inputFiles()
+    write(["2", "1"])
+    assert run_vendor_trips_in_range(spark, scratch).first()["trips"] == 2
+
+
 def test_an_offending_key_counts_once(spark):
     table = f"{new_database(spark, 'keys')}.t"
     create_table(spark, table, "k long")
