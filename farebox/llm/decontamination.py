@@ -1,10 +1,11 @@
 """Finding benchmark questions in documents, also with other numbers, names or units.
 
 Both sides are reduced to templates: numbers, units and capitalised words become typed
-placeholders.  Runs of 13 template words are hashed and joined, and for every document
-and question that share runs, the values behind the placeholders are compared: a leak
-must map each value of the question to one value of the document and back.  Equal values
-mean an exact copy, others a re-parameterised one.
+placeholders.  Runs of 13 template words are hashed and joined, and for every run that a
+document and a question share, the values behind the placeholders are compared: they must
+be equal, or each value of the question must map to one value of the document and back.
+A leak is exact if at least one run has equal values, and re-parameterised otherwise.
+Each run is judged alone, so text that differs around a copied run does not hide it.
 
 Documents are first held against a bitmap of fixed size that marks the question runs'
 hashes; only marked runs are joined, so the join grows with the matches, not the corpus.
@@ -113,7 +114,7 @@ def marks_of(windows: DataFrame) -> tuple[np.ndarray, list[int]]:
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, keys: tuple[str, ...] = ("doc_id",), text: str = "text") -> DataFrame:
-    """One row for each document key and question found in it, with the number of shared runs and whether it is exact."""
+    """One row for each document key and question found in it, with the number of shared runs and whether one is exact."""
     spark = docs.sparkSession
     questions = question_windows(benchmark)
     marks, lengths = marks_of(questions)
@@ -140,16 +141,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, keys: tuple[str, ...] = ("
     seen = keyed.mapInArrow(run, f"{kinds}, {WINDOW_FIELDS}")
     both = seen.join(questions.select("item_id", "n", "hash", F.col("at").alias("item_at"), F.col("slots").alias("here")), ["n", "hash"]
     ).withColumnRenamed("slots", "there")
-    pairs = F.arrays_zip(F.col("there"), F.col("here"))
-    aligned = both.groupBy(*names, "item_id", (F.col("at") - F.col("item_at")).alias("shift")).agg(
-        F.array_distinct(F.flatten(F.collect_set(pairs))).alias("pairs"), F.count_distinct("item_at").alias("n_windows"))
-    values = F.size("pairs")
-    consistent = aligned.where(
-        (F.size(F.array_distinct(F.transform("pairs", lambda p: p["there"]))) == values)
-        & (F.size(F.array_distinct(F.transform("pairs", lambda p: p["here"]))) == values))
-    return consistent.groupBy(*names, "item_id").agg(
-        F.max("n_windows").alias("n_windows"),
-        F.max(F.forall("pairs", lambda p: p["there"] == p["here"])).alias("exact"),
+    pairs = F.array_distinct(F.arrays_zip("there", "here"))
+    same = F.col("there") == F.col("here")
+    mapped = (F.size(F.array_distinct("here")) == F.size(pairs)) & (F.size(F.array_distinct("there")) == F.size(pairs))
+    return both.where(same | mapped).groupBy(*names, "item_id").agg(
+        F.count_distinct("item_at").alias("n_windows"),
+        F.max(same).alias("exact"),
     ).withColumnsRenamed(dict(zip(names, keys)))
 
 

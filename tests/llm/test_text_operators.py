@@ -162,12 +162,24 @@ def test_leaks_are_found_exactly_and_with_other_values(spark):
         (10, f"so {question} right"), (11, question.replace("Paris", "Rome").replace("120", "90")),
         (12, question.replace("9 and travels 120", "120 and travels 120")), (13, prose(3, 90)), *ODD])
     found = {(r["doc_id"], r["item_id"], r["exact"]) for r in decontamination.find_leaks(docs, benchmark).collect()}
-    assert found == {(10, 7, True), (11, 7, False)}
+    assert found == {(10, 7, True), (11, 7, False), (12, 7, True)}
     kept = decontamination.drop_leaked_documents(docs, benchmark)
-    assert kept.columns == docs.columns and kept.count() == len(ODD) + 2
+    assert kept.columns == docs.columns and kept.count() == len(ODD) + 1
     assert decontamination.find_leaks(docs, benchmark.limit(0)).count() == 0
 
 
+def leaks(spark, questions: list[str], texts: list[str]) -> set[tuple]:
+    """Number of the text, number of the question and exactness of every leak."""
+    benchmark = spark.createDataFrame(list(enumerate(questions)), "item_id long, text string")
+    found = decontamination.find_leaks(table(spark, enumerate(texts)), benchmark).collect()
+    return {(r["doc_id"], r["item_id"], r["exact"]) for r in found}
+
+
+def test_a_copied_run_is_found_whatever_follows_it(spark):
+    copied = "The old man walks by the river and under the green stone house today."
+    assert leaks(spark, [f"{copied} The light is old"], [f"{copied} Rome is far away", f"{copied} Rome is old"]) == {(0, 0, True), (1, 0, True)}
+
+
 def test_similarity_join_matches_brute_force(spark):
     rng, rows = random.Random(8), list(ODD)
     for group in range(12):
