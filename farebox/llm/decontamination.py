@@ -2,8 +2,8 @@
 
 Both sides are reduced to templates: numbers, units and capitalised words become typed
 placeholders.  Runs of 13 template words are hashed and joined, and for every run that a
-document and a question share, the values behind the placeholders are compared: they must
-be equal, or each value of the question must map to one value of the document and back.
+document and a question share, the values behind the placeholders are compared: each value
+of the question must map to one value of the document, which several of them may share.
 A leak is exact if at least one run has equal values, and re-parameterised otherwise.
 Each run is judged alone, so text that differs around a copied run does not hide it.
 
@@ -141,12 +141,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, keys: tuple[str, ...] = ("
     seen = keyed.mapInArrow(run, f"{kinds}, {WINDOW_FIELDS}")
     both = seen.join(questions.select("item_id", "n", "hash", F.col("at").alias("item_at"), F.col("slots").alias("here")), ["n", "hash"]
     ).withColumnRenamed("slots", "there")
-    pairs = F.array_distinct(F.arrays_zip("there", "here"))
-    same = F.col("there") == F.col("here")
-    mapped = (F.size(F.array_distinct("here")) == F.size(pairs)) & (F.size(F.array_distinct("there")) == F.size(pairs))
-    return both.where(same | mapped).groupBy(*names, "item_id").agg(
+    mapped = F.size(F.array_distinct("here")) == F.size(F.array_distinct(F.arrays_zip("there", "here")))
+    return both.where(mapped).groupBy(*names, "item_id").agg(
         F.count_distinct("item_at").alias("n_windows"),
-        F.max(same).alias("exact"),
+        F.max(F.col("there") == F.col("here")).alias("exact"),
     ).withColumnsRenamed(dict(zip(names, keys)))
 
 

@@ -180,6 +180,13 @@ def test_a_copied_run_is_found_whatever_follows_it(spark):
     assert leaks(spark, [f"{copied} The light is old"], [f"{copied} Rome is far away", f"{copied} Rome is old"]) == {(0, 0, True), (1, 0, True)}
 
 
+def test_two_values_of_a_question_may_become_one(spark):
+    asked = "if a child has {} apples and {} pears how many pieces of fruit are there"
+    again = "if a child has {} apples and takes {} how are {} left"
+    texts = [asked.format(5, 5), again.format(5, 5, 5), again.format(4, 5, 6)]
+    assert leaks(spark, [asked.format(3, 4), again.format(3, 4, 3)], texts) == {(0, 0, False), (1, 1, False)}
+
+
 def test_similarity_join_matches_brute_force(spark):
     rng, rows = random.Random(8), list(ODD)
     for group in range(12):
