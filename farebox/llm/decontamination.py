@@ -6,12 +6,15 @@ document and a question share, the values behind the placeholders are compared:
 of the question must map to one value of the document, which several of them may share.
 A leak is exact if at least one run has equal values, and re-parameterised otherwise.
 Each run is judged alone, so text that differs around a copied run does not hide it.
+Templates say too little about runs that are mostly placeholders and about questions of
+fewer than five words; these are hashed and joined by their words as written.
 
 Documents are first held against a bitmap of fixed size that marks the question runs'
 hashes; only marked runs are joined, so the join grows with the matches, not the corpus.
 
-Defined results: null and empty texts match nothing; questions of 5 to 12 words are
-matched whole and shorter ones not at all; repeated documents and questions give one row
+Defined results: null and empty texts match nothing; questions of up to 12 words are
+matched whole, so one of a single word is found wherever that word stands; in scripts
+without spaces each letter counts as a word; repeated documents and questions give one row
 for each distinct pair of ids; an empty table on either side gives no leaks.
 """
 
@@ -29,8 +32,8 @@ from farebox.llm.word_windows import WordCodes, window_hashes
 from farebox.sources.files import read_table
 
 WINDOW = 13
+# Words and share of placeholders up to which a run is matched by its template.
 SHORTEST = 5
-# Placeholders a run may hold at most; the rest are plain words.
 MOST_SLOTS = 0.6
 # The bitmap has one bit for each value of a hash's top 24 bits: 2 MB whatever the input.
 MARK_BITS = 24
@@ -42,12 +45,32 @@ UNITS = frozenset((
     "week", "weeks", "month", "months", "year", "years", "dollar", "dollars", "euro", "euros", "cent", "cents", "percent",
 ))
 NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
+SLOT_CODES = WordCodes().of([NUMBER, NAME, UNIT])
 _number = re.compile(r"[$€£]?[+-]?[0-9][0-9.,:/]*%?").fullmatch
 _edges = re.compile(r"^[^\w$€£+-]+|[^\w%]+$").sub
+# Letters and vowel signs of Thai, Lao, Burmese, Khmer, Japanese and Chinese.
+_unspaced = re.compile(
+    "[\u0e01-\u0e3a\u0e40-\u0e4e\u0e81-\u0ecd\u0edc-\u0edf\u1000-\u103f\u1050-\u108f\u1780-\u17d3"
+    "\u3005-\u3007\u3041-\u3096\u309d-\u309f\u30a1-\u30fa\u30fc-\u30ff\u31f0-\u31ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff"
+    "\uff66-\uff9f\U00020000-\U0003ffff]")
+
+
+def split_words(text: str) -> list[str]:
+    """The words of a text; letters of scripts without spaces stand alone."""
+    if not text.isascii() and _unspaced.search(text):
+        text = _unspaced.sub(r" \g<0> ", text)
+    return text.split()
+
+
+def plain_word(word: str) -> str:
+    """The word as written, without the punctuation around it."""
+    return _edges("", word) or word
 
 
 def template_word(word: str) -> str:
     """The word as it stands in a template; empty if it has neither letters nor digits."""
+    if _unspaced.match(word):
+        return word
     bare = _edges("", word)
     if _number(bare):
         return NUMBER
@@ -58,18 +81,34 @@ def template_word(word: str) -> str:
     return NAME if bare[0].isupper() and not bare.isupper() else bare.lower()
 
 
-def _template_windows(text: str, codes: WordCodes, lengths: list[int], wanted) -> Iterator[tuple[int, int, int, list[str]]]:
-    """Length, place, hash and placeholder values of the wanted runs of a text."""
-    words = text.split()
-    coded = codes.of(words)
-    filled = np.flatnonzero(coded)
-    coded = coded[filled]
-    for length in lengths:
-        hashes = window_hashes(coded, length)
-        for at in np.flatnonzero(wanted(hashes)).tolist():
-            forms = [(template_word(words[i]), _edges("", words[i])) for i in filled[at : at + length]]
-            slots = [form[1] + bare for form, bare in forms if form in (NUMBER, NAME, UNIT)]
-            if len(slots) <= MOST_SLOTS * length:
+class RunFinder:
+    """Finds runs of words in texts and hashes each by its template or, where that says too little, by its words."""
+
+    def __init__(self):
+        self.templates, self.plain = WordCodes(template_word), WordCodes(plain_word)
+
+    def count(self, text: str) -> int:
+        """The number of words that have letters or digits."""
+        return int(np.count_nonzero(self.templates.of(split_words(text))))
+
+    def find(self, text: str, lengths: list[int], wanted) -> Iterator[tuple[int, int, int, list[str]]]:
+        """Length, place, hash and placeholder values of the wanted runs; those hashed by their words have no values."""
+        words = split_words(text)
+        coded = self.templates.of(words)
+        filled = np.flatnonzero(coded)
+        coded, plain = coded[filled], None
+        slots_before = np.concatenate(([0], np.cumsum((coded[:, None] == SLOT_CODES).any(axis=1))))
+        for length in lengths:
+            if length > len(coded):
+                continue
+            hashes = window_hashes(coded, length)
+            as_written = (slots_before[length:] - slots_before[:-length] > MOST_SLOTS * length) | (length < SHORTEST)
+            if as_written.any():
+                plain = self.plain.of([words[i] for i in filled]) if plain is None else plain
+                hashes = np.where(as_written, window_hashes(plain, length), hashes)
+            for at in np.flatnonzero(wanted(hashes)).tolist():
+                run = [] if as_written[at] else [words[i] for i in filled[at : at + length]]
+                slots = [form[1] + _edges("", word) for word in run if (form := template_word(word)) in (NUMBER, NAME, UNIT)]
                 yield length, at, int(hashes[at].astype(np.int64)), slots
 
 
@@ -85,15 +124,15 @@ def _as_batch(kept: pa.RecordBatch, names: list[str], rows: list[tuple], sources
 
 
 def question_windows(benchmark: DataFrame, item: str = "item_id", text: str = "text") -> DataFrame:
-    """Every run of template words of every question."""
+    """Every run of words of every question."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codes = WordCodes(template_word)
+        runs = RunFinder()
         for batch in batches:
             rows, sources = [], []
             for i, value in enumerate(batch.column(1).to_pylist()):
-                n = sum(1 for word in (value or "").split() if template_word(word))
-                if n >= SHORTEST:
-                    found = list(_template_windows(value, codes, [min(n, WINDOW)], lambda hashes: hashes == hashes))
+                n = runs.count(value or "")
+                if n:
+                    found = list(runs.find(value, [min(n, WINDOW)], lambda hashes: hashes == hashes))
                     rows.extend(found)
                     sources.extend([i] * len(found))
             yield _as_batch(batch.select([0]), ["item_id"], rows, sources)
@@ -103,7 +142,7 @@ def question_windows(benchmark: DataFrame, item: str = "item_id", text: str = "t
 
 
 def marks_of(windows: DataFrame) -> tuple[np.ndarray, list[int]]:
-    """The bitmap of the windows' hashes and the window lengths in use (at most nine)."""
+    """The bitmap of the windows' hashes and the window lengths in use (at most 13)."""
     top = F.shiftrightunsigned("hash", 64 - MARK_BITS)
     rows = windows.groupBy((top / BITS_A_ROW).cast("int").alias("row")).agg(
         F.bitmap_construct_agg(top % BITS_A_ROW).alias("bits"), F.collect_set("n").alias("lengths")).collect()
@@ -122,7 +161,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, keys: tuple[str, ...] = ("
     names = [f"key_{i}" for i in range(len(keys))]
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codes, bits = WordCodes(template_word), shared.value
+        runs, bits = RunFinder(), shared.value
 
         def marked(hashes: np.ndarray) -> np.ndarray:
             top = (hashes >> np.uint64(64 - MARK_BITS)).astype(np.int64)
@@ -131,8 +170,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, keys: tuple[str, ...] = ("
         for batch in batches:
             rows, sources = [], []
             for i, value in enumerate(batch.column(len(names)).to_pylist()):
-                found = list(_template_windows(value, codes, lengths, marked)) if value else []
-                rows.extend(found)
+                # A run that a text repeats is joined once.
+                found = {(n, key, *slots): (n, at, key, slots) for n, at, key, slots in runs.find(value or "", lengths, marked)}
+                rows.extend(found.values())
                 sources.extend([i] * len(found))
             yield _as_batch(batch.select(range(len(names))), names, rows, sources)
 

@@ -187,6 +187,16 @@ def test_two_values_of_a_question_may_become_one(spark):
     assert leaks(spark, [asked.format(3, 4), again.format(3, 4, 3)], texts) == {(0, 0, False), (1, 1, False)}
 
 
+def test_questions_without_a_useful_template_are_found_word_for_word(spark):
+    questions = [
+        "Which Famous River Flows Through The Old Town Of Vienna And Then Budapest", "Order Anna, Bert, Carla and Dora",
+        "12 + 7 + 30 + 4 + 5 + 61 + 7 + 8 + 19 + 10 + 11 + 2 + 13 = ?", "What is osmosis?", "小明有三个苹果，吃了一个，还剩几个？", "水は何度で沸騰しますか", "น้ำเดือดที่กี่องศา", "?!"]
+    texts = [f"so {q} right" if q.isascii() else f"他问{q}然后走了" for q in questions]
+    others = ["Which Famous Tower Stands Over The Old Town Of Prague And Then Brno", "Order Emil, Fritz, Gerda and Hans",
+              "1 + 2 + 3 + 4 + 5 + 6 + 7 + 8 + 9 + 10 + 11 + 12 + 14", "What is gravity?", "小明有三本书，还剩几本？"]
+    assert leaks(spark, questions, texts + others) == {(i, i, True) for i in range(7)}
+
+
 def test_similarity_join_matches_brute_force(spark):
     rng, rows = random.Random(8), list(ODD)
     for group in range(12):
