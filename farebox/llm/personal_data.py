@@ -2,7 +2,8 @@
 
 E-mail addresses, IP addresses, payment cards and phone numbers follow fixed patterns.
 Credentials (keys, tokens, passwords) have no pattern of their own, so three labelers vote
-on every long code-like word: one on its shape, one on credential words before it, one on
+on every long code-like word and on every value assigned to a credential word, whatever its
+length and symbols: one on its shape, one on credential words before it, one on
 whether it is assigned to something or a code amid prose.  Expectation-maximisation estimates from the votes of the whole
 table how reliable each labeler is; the resulting class probabilities train a naive Bayes
 classifier over the word's own features and votes, which decides on each span.
@@ -40,6 +41,16 @@ KINDS = ("email", "ip", "card", "phone", "credential")
 
 # Words that announce a credential.
 CREDENTIAL_WORDS = ("password", "passwd", "pwd", "token", "secret", "apikey", "api_key", "access_key", "auth", "bearer", "credential")
+# A credential word, also at the end of a longer name, up to the start of the value assigned to it.
+# The look ahead passes over names that nothing is assigned to.
+ASSIGNMENT = (
+    r"(?<![A-Za-z0-9])(?=[A-Za-z0-9]++(?:_[A-Za-z0-9]++)?+[\"']?+[\x20\t]*+[=:])"
+    rf"[A-Za-z0-9]*?(?i:{'|'.join(CREDENTIAL_WORDS)})"
+    r"[\"']?+[\x20\t]*+[=:]++[\x20\t]*+[\"']?+")
+# The value ends at its closing quote or else at a blank, without the punctuation before that.
+ASSIGNED = (
+    ASSIGNMENT + r"(?![\"'])(?:(?<=\")[^\"\\\r\n]*+(?:\\[^\r\n][^\"\\\r\n]*+){0,99}+(?=\")"
+    r"|(?<=')[^'\\\r\n]*+(?:\\[^\r\n][^'\\\r\n]*+){0,99}+(?=')|\S*[^\s\"'.,;:)\]}])")
 # Shapes of issued keys: a fixed prefix with capitals and digits, or hexadecimal digits.
 KEY_SHAPE = r"^(?:A[KS]IA[A-Z0-9]{12,}|gh[a-z]_?[A-Za-z0-9]{20,}|[0-9a-f]{16,}|[0-9A-F]{16,})$"
 
@@ -111,22 +122,25 @@ def pattern_spans(text: Column) -> Column:
 
 
 def labelled_codes(text: Column) -> Column:
-    """Every code-like word with the labelers' votes (1, 0, or -1 for no opinion) and its features."""
+    """Every code-like word and assigned value with the labelers' votes (1, 0, or -1 for no opinion) and its features."""
     def label(m: Column) -> Column:
-        word, before = m["text"], m["before"]
+        return let(F.regexp_extract(m["text"], "^" + ASSIGNMENT, 0), lambda name: vote(m, name))
+
+    def vote(m: Column, name: Column) -> Column:
+        word, before = F.substring(m["text"], F.length(name) + 1, F.length(m["text"])), F.concat(m["before"], F.lower(name))
         digits = F.length(F.regexp_replace(word, "[^0-9]", ""))
         return F.struct(
-            m["start"].alias("start"), m["end"].alias("end"),
+            (m["start"] + F.length(name)).alias("start"), m["end"].alias("end"),
             F.when(digits == 0, 0).when(word.rlike(KEY_SHAPE), 1).otherwise(-1).alias("shape"),
             F.when(before.rlike("|".join(CREDENTIAL_WORDS)), 1).otherwise(-1).alias("gazetteer"),
-            F.when(before.rlike(r"[=:][\x20\"']*$"), 1).when(before.rlike(r"[\p{L},.]\s$"), (digits > 0).cast("int"))
+            F.when(before.rlike(r"[=:][\x20\t\"']*$"), 1).when(before.rlike(r"[\p{L},.]\s$"), (digits > 0).cast("int"))
             .otherwise(-1).alias("context"),
             F.when(word.rlike("^[a-z]+$"), 0).when(word.rlike("^[A-Z0-9]+$"), 1).when(word.rlike("^[0-9a-f]+$"), 2)
             .when(word.rlike("^[A-Za-z][a-z]+$"), 3).otherwise(4).alias("alphabet"),
             F.least(F.ceil(digits * 8 / F.length(word)), F.lit(7)).cast("int").alias("digits"),
         )
 
-    return F.transform(matches(text, CODE_WORD), label)
+    return F.transform(matches(text, f"{ASSIGNED}|{CODE_WORD}"), label)
 
 
 @dataclass(frozen=True)

@@ -135,6 +135,22 @@ def test_redaction_learns_credentials_and_keeps_prose(spark):
     assert sorted((r["text"] or "-") for r in odd) == sorted((t or "-") for _, t in ODD)
 
 
+def test_redaction_hides_passwords_of_any_length_and_symbols(spark):
+    # Made-up credentials.
+    rng = random.Random(9)
+    rows = [(i, f'the token = "{rng.getrandbits(160):040x}" of extraordinarilylongwords here') for i in range(60)]
+    said = {
+        "use password=Tr0ub4dor&3, then go": "use password=[CREDENTIAL], then go",
+        '{"db_passwd": "a \\"b7 c", "user": "x"}': '{"db_passwd": "[CREDENTIAL]", "user": "x"}',
+        "databaseAdminPwd: don't4get\nnext": "databaseAdminPwd: [CREDENTIAL]\nnext",
+        'password="" and author: Anna9 and the password is old': 'password="" and author: Anna9 and the password is old',
+    }
+    docs = table(spark, rows + [(100 + i, text) for i, text in enumerate(said)])
+    hidden = {r["doc_id"]: r["text"] for r in personal_data.redact_documents(docs).collect()}
+    assert [hidden[100 + i] for i in range(len(said))] == list(said.values())
+    assert hidden[3] == 'the token = "[CREDENTIAL]" of extraordinarilylongwords here'
+
+
 @pytest.fixture(scope="module")
 def ranks():
     return byte_pairs.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], byte_pairs.RANK_FILE))
