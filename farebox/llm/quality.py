@@ -46,35 +46,31 @@ STYLE_RULES = (
     Threshold("dup_line_ratio", most=0.5),
 )
 
-# Low bits of a window's sort key hold its position, the high bits its hash.
-POSITION_BITS = 28
-POSITION_MASK = (1 << POSITION_BITS) - 1
-
 
 def repeated_words(words: Column) -> Column:
     """Words covered by three-word windows that occur at least twice, the first one included.
 
-    Windows are sorted by a 36-bit hash with their position in the low bits; neighbours
-    with equal hashes are then compared word by word.
+    Windows are sorted by a 64-bit hash and their position; neighbours with equal hashes
+    are then compared word by word.
     """
     def covered(keys: Column) -> Column:
         def same(a: Column, b: Column) -> Column:
             def window(key: Column) -> Column:
-                return F.slice(words, key.bitwiseAND(F.lit(POSITION_MASK)).cast("int"), 3)
+                return F.slice(words, key["at"], 3)
 
-            return (F.shiftright(a, POSITION_BITS) == F.shiftright(b, POSITION_BITS)) & (window(a) == window(b))
+            return (a["hash"] == b["hash"]) & (window(a) == window(b))
 
         repeated = F.filter(
             keys,
             lambda key, k: ((k > 0) & same(F.get(keys, k - 1), key))
             | ((k < F.size(keys) - 1) & same(key, F.get(keys, k + 1))),
         )
-        starts = F.transform(repeated, lambda key: key.bitwiseAND(F.lit(POSITION_MASK)))
+        starts = F.transform(repeated, lambda key: key["at"])
         return F.size(F.array_distinct(F.flatten(F.transform(starts, lambda p: F.array(p, p + 1, p + 2)))))
 
     def key_at(i: Column) -> Column:
         hashed = F.xxhash64(F.get(words, i - 1), F.get(words, i), F.get(words, i + 1))
-        return F.shiftleft(F.shiftright(hashed, POSITION_BITS), POSITION_BITS).bitwiseOR(i.cast("long"))
+        return F.struct(hashed.alias("hash"), i.alias("at"))
 
     keys = F.sort_array(F.transform(F.sequence(F.lit(1), F.size(words) - 2), key_at))
     return F.when(F.size(words) > 3, let(keys, covered)).otherwise(0).cast("long")

@@ -43,7 +43,8 @@ def prose(seed: int, n: int) -> str:
 
 
 def test_quality_measures_match_brute_force(spark):
-    texts = [prose(1, 80), "a b c a b c d", "a a a a", "l one\nl one\n\n\nl two", "#a $b |", *[t for _, t in ODD]]
+    # The hashes of two windows of the second text agree in their first 36 bits.
+    texts = [prose(1, 80), "w659633 of it x w937464 of it y w659633 of it", "a b c a b c d", "a a a a", "l one\nl one\n\n\nl two", "#a $b |", *[t for _, t in ODD]]
     docs = table(spark, enumerate(texts))
     found = docs.select("doc_id", quality.measures(docs["text"]).alias("m")).orderBy("doc_id").collect()
     for text, row in zip(texts, found):
