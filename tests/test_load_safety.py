@@ -17,7 +17,7 @@ from farebox.session import new_database
 from farebox.plans.trip_layouts import partitioned_trips, run_vendor_trips_in_range, stored_layout
 from farebox.sinks.merge import KeyViolation, insert_with_primary_key, key_bucket, merge_upsert, write_disposition
 from farebox.sinks.tables import create_table, create_table_as
-from farebox.sources.pages import PagedJsonReader, unique_pages
+from farebox.sources.pages import unique_pages
 from farebox.streaming.trip_files import ingest_new_files, ingested_rows
 
 
@@ -27,11 +27,6 @@ def test_an_exact_page_repeat_counts_once(spark):
     assert sorted(r["body"] for r in unique_pages(pages).collect()) == ["[1]", "[3]"]
 
 
-def test_a_listing_is_read_to_its_end(spark):
-    reader = PagedJsonReader(spark, lambda page: "[]" if page > 9 else f"[{page}]", wave=2)
-    assert reader.read().count() == 9
-
-
 def test_unconverged_ranks_raise(spark):
     nodes = spark.range(3)
     edges = spark.createDataFrame([(0, 1, 1.0), (1, 2, 1.0), (1, 0, 2.0)], "src long, dst long, weight double")

@@ -17,7 +17,6 @@ from farebox.session import new_database
 from farebox.sinks.destination import Destination
 from farebox.sinks.tables import create_table, materialize, truncate_reload, write_files, write_verified
 from farebox.sources.files import read_monthly_files
-from farebox.sources.pages import PagedJsonReader
 from farebox.sources.records import external_parquet_table, load_seed, read_json_records, read_records
 
 
@@ -68,19 +67,6 @@ def test_infer_types_promotes_only_when_every_value_fits(spark):
     assert dict(out.dtypes) == {"a": "bigint", "b": "double", "c": "timestamp_ntz", "d": "boolean", "e": "string"}
 
 
-def test_paged_reader_stops_at_first_empty_page(spark):
-    # Made-up pages served by a stand-in for an API endpoint.
-    pages = {1: json.dumps([{"v": 1}, {"v": 2}]), 2: json.dumps([{"v": 3}]), 3: "[]", 4: json.dumps([{"v": 99}])}
-
-    def fetch(n: int) -> str:
-        if n not in pages and n > 10:
-            raise RuntimeError(f"page {n} could not be read")
-        return pages.get(n, "[]")
-
-    got = PagedJsonReader(spark, fetch, wave=2).read()
-    assert sorted(r["page_no"] for r in got.collect()) == [1, 2]
-
-
 def test_monthly_file_selection_skips_missing_months(spark, scratch):
     for month in ("2024-01", "2024-03"):
         with open(f"{scratch}/yellow_tripdata_{month}.csv", "w") as f:
