@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from farebox.functions.time import day_of
+from farebox.operators.interleave import interleaved_key
 from farebox.session import new_work_dir
 from farebox.sinks.fs import list_dir
 
@@ -204,6 +205,24 @@ def write_clustered(
     write_partitioned(df, path, ts_col, day_col, order_by=list(cluster_by), num_partitions=num_partitions)
 
 
+# Rows of one stored block in an interleaved layout: at least 64 blocks, within these limits.
+SMALLEST_BLOCK, LARGEST_BLOCK = 5_000, 1_000_000
+
+
+def write_interleaved(df: DataFrame, path: str, columns: Sequence[str]) -> None:
+    """Write ``df`` so that rows alike in any of ``columns`` share blocks, and filters on each of them skip most others.
+
+    A hash of the whole row ends the range key, so that one very common combination of values
+    is spread over several writers.
+    """
+    key, row = "_interleaved", "_row_hash"
+    keyed = df.withColumns({key: interleaved_key(df, columns), row: F.xxhash64(*df.columns)})
+    order = [key, *columns, row]
+    block = min(max(df.count() // 64, SMALLEST_BLOCK), LARGEST_BLOCK)
+    keyed.repartitionByRange(*order).sortWithinPartitions(*order).drop(key, row).write.option(
+        "parquet.block.row.count.limit", str(block)).parquet(path)
+
+
 def write_verified(df: DataFrame, path: str, fmt: str = "parquet", partition_by: Sequence[str] = ()) -> dict:
     """Write ``df`` and confirm the data landed by reading it back.
 
