@@ -38,6 +38,21 @@ FACT_COLUMNS = [
     "improvement_surcharge", "total_amount", "payment_type", "payment_type_description",
 ]
 
+FACT_DDL = (
+    "tripid string, vendorid bigint, service_type string, ratecodeid bigint, pickup_locationid bigint, pickup_borough string, "
+    "pickup_zone string, dropoff_locationid bigint, dropoff_borough string, dropoff_zone string, pickup_datetime timestamp_ntz, "
+    "dropoff_datetime timestamp_ntz, store_and_fwd_flag string, passenger_count bigint, trip_distance decimal(18,2), trip_type bigint, "
+    "fare_amount decimal(18,2), extra decimal(18,2), mta_tax decimal(18,2), tip_amount decimal(18,2), tolls_amount decimal(18,2), "
+    "ehail_fee decimal(18,2), improvement_surcharge decimal(18,2), total_amount decimal(18,2), payment_type bigint, payment_type_description string"
+)
+
+MART_DDL = (
+    "revenue_zone string, revenue_month timestamp_ntz, service_type string, revenue_monthly_fare decimal(28,2), "
+    "revenue_monthly_extra decimal(28,2), revenue_monthly_mta_tax decimal(28,2), revenue_monthly_tip_amount decimal(28,2), "
+    "revenue_monthly_tolls_amount decimal(28,2), revenue_monthly_ehail_fee decimal(28,2), revenue_monthly_improvement_surcharge decimal(28,2), "
+    "revenue_monthly_total_amount decimal(28,2), total_monthly_trips bigint, avg_monthly_passenger_count double, avg_monthly_trip_distance double"
+)
+
 # Amount columns of the staging models, all decimal(18,2).
 AMOUNTS = ["fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount", "ehail_fee", "improvement_surcharge", "total_amount"]
 
