@@ -36,10 +36,11 @@ def add_constants(df: DataFrame, values: Mapping[str, object]) -> DataFrame:
     return df.withColumns({k: (v if isinstance(v, Column) else F.lit(v)) for k, v in values.items()})
 
 
-def keep_columns(df: DataFrame, columns: Sequence[str], default: str = "N/A") -> DataFrame:
-    """Keep a chosen column list; columns missing from ``df`` are filled with ``default``."""
+def keep_columns(df: DataFrame, columns: Mapping[str, str], default: str = "N/A") -> DataFrame:
+    """Keep chosen columns (``{name: type}``); one missing from ``df`` is ``default`` if it is text, else null."""
     present = set(df.columns)
-    return df.select(*[F.col(c) if c in present else F.lit(default).alias(c) for c in columns])
+    absent = {name: F.lit(default if kind == "string" else None).cast(kind) for name, kind in columns.items()}
+    return df.select(*[F.col(name) if name in present else absent[name].alias(name) for name in columns])
 
 
 def filter_not_null(df: DataFrame, column: str) -> DataFrame:

@@ -20,8 +20,8 @@ from farebox.functions.hashing import row_fingerprint_bytes, row_fingerprint_hex
 from farebox.functions.time import file_month, file_order, month_start_date
 from farebox.plans.trip_schemas import SERVICE_TIMES, schema_of
 from farebox.session import new_database
-from farebox.sinks.merge import merge_files_insert_only, merge_insert_only
-from farebox.sinks.tables import create_table
+from farebox.sinks.merge import batch_prune_values, first_file_rows, in_partitions, merge_files_insert_only, merge_insert_only
+from farebox.sinks.tables import create_table, settled, swap_in_partitions
 from farebox.sources.files import read_table
 
 # Partition column of load targets: first day of the pickup month.
@@ -79,11 +79,16 @@ def with_pickup_month(stamped: DataFrame, service: str) -> DataFrame:
     return stamped.withColumn(PRUNE_COL, month_start_date(pickup))
 
 
+def stamped_rows(batch: DataFrame, service: str, binary: bool = False) -> DataFrame:
+    """A batch's rows as the load target takes them, written once because a merge reads them several times."""
+    return settled(with_pickup_month(stamp_batch(declared_batch(batch, service), service, binary), service), "stamped-trips")
+
+
 def load_month(batch: DataFrame, table: str, service: str, binary: bool = False) -> int:
     """Load one monthly file's rows into ``table`` with the insert-only rule; returns rows inserted."""
     spark = batch.sparkSession
     create_load_target(spark, table, service, binary)
-    staged = with_pickup_month(stamp_batch(declared_batch(batch, service), service, binary), service)
+    staged = stamped_rows(batch, service, binary)
     return merge_insert_only(staged, table, "unique_row_id", prune_col=PRUNE_COL)
 
 
@@ -94,10 +99,30 @@ def load_months_one_job(batch: DataFrame, table: str, service: str, binary: bool
     """
     spark = batch.sparkSession
     create_load_target(spark, table, service, binary)
-    staged = with_pickup_month(stamp_batch(declared_batch(batch, service), service, binary), service)
-    ordered = staged.withColumn("__file_order", file_order("filename"))
-    inserted = merge_files_insert_only(ordered, table, "unique_row_id", "__file_order", prune_col=PRUNE_COL)
-    return inserted
+    ordered = stamped_rows(batch, service, binary).withColumn("__file_order", file_order("filename"))
+    return merge_files_insert_only(ordered, table, "unique_row_id", "__file_order", prune_col=PRUNE_COL)
+
+
+def withdraw_file(files: DataFrame, table: str, service: str, filename: str) -> int:
+    """Take a loaded file's rows out of ``table`` and bring in rows that it had kept out.
+
+    ``files`` holds the monthly files still at hand.  A fingerprint that the withdrawn file was
+    the first to bring now comes from the next file that holds it, as if the withdrawn one had
+    never been loaded.  Only the pickup months of its rows are rewritten; a stopped withdrawal
+    can be repeated.  Returns the number of rows taken out.
+    """
+    stored = files.sparkSession.table(table)
+    freed = settled(stored.where(F.col("filename") == filename).select("unique_row_id", PRUNE_COL), "freed-rows")
+    months = batch_prune_values(freed, PRUNE_COL)
+    if not months:
+        return 0
+    others = in_partitions(stamped_rows(files.where(F.col("filename") != filename), service), PRUNE_COL, months)
+    held_back = settled(others.join(freed.select("unique_row_id"), "unique_row_id", "left_semi"), "held-back-rows")
+    ordered = held_back.withColumn("__file_order", file_order("filename"))
+    returned = first_file_rows(ordered, "unique_row_id", "__file_order").select(*stored.columns)
+    kept = in_partitions(stored, PRUNE_COL, months).where(~F.col("filename").eqNullSafe(F.lit(filename)))
+    swap_in_partitions(kept.unionByName(returned), table, emptied=months)
+    return freed.count()
 
 
 def monthly_files(raw: DataFrame) -> list[str]:
@@ -139,6 +164,19 @@ def run_monthly_load_green(spark: SparkSession, data_dir: str) -> DataFrame:
     return _monthly_load(spark, data_dir, "green")
 
 
+# The file that the withdrawal job takes out.
+FAULTY_FILE = "yellow_tripdata_2024-03.csv"
+
+
+def run_withdraw_trip_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The loaded yellow trips after March's file has proved faulty and is withdrawn."""
+    raw = read_table(spark, data_dir, "yellow_trips")
+    table = f"{new_database(spark, 'yellow_withdrawal')}.yellow_tripdata"
+    load_months_one_job(raw, table, "yellow")
+    withdraw_file(raw, table, "yellow", FAULTY_FILE)
+    return loaded_rows(spark, table)
+
+
 def months_between(first: str, last: str) -> list[str]:
     """``yyyy-MM`` labels from ``first`` to ``last`` inclusive."""
     y, m = map(int, first.split("-"))

@@ -45,6 +45,9 @@ MONTHLY_LOAD_YELLOW_WAREHOUSE_SQL = _first_file_load(
     "yellow_trips", "unhex(" + _fp("tpep_pickup_datetime", "tpep_dropoff_datetime", amounts=False) + ")", _YELLOW_COLS
 )
 
+# Loading all other files in month order.
+WITHDRAW_TRIP_FILE_SQL = _first_file_load("yellow_trips", YELLOW_FP, _YELLOW_COLS, "filename <> 'yellow_tripdata_2024-03.csv'")
+
 _LATER = "filename >= 'yellow_tripdata_2024-03' AND filename < 'yellow_tripdata_2024-07'"
 _EARLIER = "filename >= 'yellow_tripdata_2023-12' AND filename < 'yellow_tripdata_2024-03'"
 

@@ -45,7 +45,7 @@ def product_records(docs: DataFrame) -> DataFrame:
 
 def brand_avg_price(products: DataFrame) -> DataFrame:
     """Mean price per brand rounded to cents, highest first (nulls last)."""
-    kept = keep_columns(products, ["brand", "price"])
+    kept = keep_columns(products, {"brand": "string", "price": "double"})
     return sort_desc(group_rounded_avg(kept, "brand", "price", 2, "avg_price"), ["avg_price"])
 
 

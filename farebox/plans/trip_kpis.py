@@ -32,7 +32,7 @@ def daily_quality_summary(models: TripModels) -> DataFrame:
     """Per service and pickup day, where rows go on their way from raw files to the fact table.
 
     Each stage is aggregated to one row per service and day before the stages
-    are joined, so the joins see at most a few hundred rows per year.
+    are put together, so that step sees at most a few hundred rows per year.
     """
     raws = []
     for service, table, pickup in (("Yellow", "yellow_trips", "tpep_pickup_datetime"), ("Green", "green_trips", "lpep_pickup_datetime")):
@@ -55,8 +55,11 @@ def daily_quality_summary(models: TripModels) -> DataFrame:
         F.count(F.lit(1)).alias("fact_rows")
     )
     keys = ["service_type", "pickup_date"]
-    joined = raw.join(staged, keys, "left").join(fact, keys, "left").fillna(0, ["staged_rows", "fact_rows"])
-    return joined.select(
+    # Stacked and summed rather than joined, so that trips without a pickup time meet in one row too.
+    counts = ["raw_rows", "null_vendor_rows", "staged_rows", "fact_rows"]
+    stacked = raw.unionByName(staged, allowMissingColumns=True).unionByName(fact, allowMissingColumns=True)
+    summed = stacked.groupBy(*keys).agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in counts])
+    return summed.select(
         *keys, "raw_rows", "null_vendor_rows",
         (F.col("raw_rows") - F.col("null_vendor_rows") - F.col("staged_rows")).alias("duplicate_rows_dropped"),
         "staged_rows",

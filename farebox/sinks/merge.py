@@ -32,13 +32,16 @@ def in_partitions(df: DataFrame, prune_col: str, values: list) -> DataFrame:
     return df.where(cond)
 
 
-def target_keys(spark: SparkSession, table: str, key: str, prune_col: str | None, prune_values: list | None) -> DataFrame:
-    """Distinct keys of ``table``, read only from the partitions in ``prune_values`` when given."""
-    target = spark.table(table)
+def known_keys(batch: DataFrame, table: str, key: str, prune_col: str | None, prune_values: list | None) -> DataFrame:
+    """Distinct keys of ``batch`` that ``table`` already holds, looked up in the partitions in ``prune_values`` when given.
+
+    Stored keys are only compared, not copied: what is kept grows with the rows sent again, not with the table.
+    """
+    target = batch.sparkSession.table(table)
     if prune_col is not None and prune_values is not None:
         target = in_partitions(target, prune_col, prune_values)
     # Distinct keys: a key repeated many times in the target cannot skew the lookup side.
-    return settled(target.select(key).distinct(), "merge-keys")
+    return target.select(key).join(batch.select(key), key, "left_semi").distinct()
 
 
 def batch_prune_values(batch: DataFrame, prune_col: str) -> list:
@@ -61,9 +64,8 @@ def merge_insert_only(
     month), only the batch's partitions of the target are read for the lookup.
     Returns the number of rows inserted.
     """
-    spark = batch.sparkSession
     values = batch_prune_values(batch, prune_col) if prune_col else None
-    keys = target_keys(spark, table, key, prune_col, values)
+    keys = settled(known_keys(batch, table, key, prune_col, values), "known-keys")
     fresh = batch.join(keys, key, "left_anti")
     return _rows_appended(fresh, table)
 
@@ -88,9 +90,8 @@ def merge_files_insert_only(
     prune_col: str | None = None,
 ) -> int:
     """Load several files in one job with the insert-only rule, earliest file winning a shared key."""
-    spark = batch.sparkSession
     values = batch_prune_values(batch, prune_col) if prune_col else None
-    keys = target_keys(spark, table, key, prune_col, values)
+    keys = settled(known_keys(batch, table, key, prune_col, values), "known-keys")
     fresh = first_file_rows(batch, key, order_col).join(keys, key, "left_anti")
     return _rows_appended(fresh, table)
 

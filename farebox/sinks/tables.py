@@ -135,24 +135,30 @@ def swap_in(df: DataFrame, name: str) -> DataFrame:
     return spark.table(name)
 
 
-def swap_in_partitions(df: DataFrame, name: str) -> DataFrame:
+def swap_in_partitions(df: DataFrame, name: str, emptied: Sequence[object] = ()) -> DataFrame:
     """Replace the partitions that the rows of ``df`` fall in and leave the others untouched.
 
     ``df`` may read the table, and must hold all rows of those partitions.  The table is
-    partitioned by one integer column without nulls.  New files are complete before a
-    partition is pointed at them; partitions switch one after another.
+    partitioned by one column.  New files are complete before a partition is pointed at them;
+    partitions switch one after another.  Partitions of the values in ``emptied`` that get no
+    rows are taken out of the table.
     """
     spark = df.sparkSession
     path = table_location(spark, name)
     column = next(c.name for c in spark.catalog.listColumns(name) if c.isPartition)
     df.hint("rebalance", column).write.partitionBy(column).parquet(path)
     known = {row[0] for row in spark.sql(f"SHOW PARTITIONS {name}").collect()}
-    for folder in list_dir(spark, path):
-        partition = folder.rsplit("/", 1)[-1]
+    spec = lambda partition: "{}='{}'".format(*partition.split("=", 1)) if not partition.endswith("=__HIVE_DEFAULT_PARTITION__") else f"{column}=null"
+    written = {folder.rsplit("/", 1)[-1]: folder for folder in list_dir(spark, path) if folder.rsplit("/", 1)[-1].startswith(f"{column}=")}
+    for partition, folder in written.items():
         if partition in known:
-            spark.sql(f"ALTER TABLE {name} PARTITION ({partition}) SET LOCATION '{folder}'")
-        elif partition.startswith(f"{column}="):
-            spark.sql(f"ALTER TABLE {name} ADD PARTITION ({partition}) LOCATION '{folder}'")
+            spark.sql(f"ALTER TABLE {name} PARTITION ({spec(partition)}) SET LOCATION '{folder}'")
+        else:
+            spark.sql(f"ALTER TABLE {name} ADD PARTITION ({spec(partition)}) LOCATION '{folder}'")
+    for value in emptied:
+        partition = f"{column}={'__HIVE_DEFAULT_PARTITION__' if value is None else value}"
+        if partition in known and partition not in written:
+            spark.sql(f"ALTER TABLE {name} DROP PARTITION ({spec(partition)})")
     spark.sql(f"REFRESH TABLE {name}")
     return spark.table(name)
 

@@ -87,7 +87,7 @@ def test_small_relational_operators(spark):
                               "k int, s string, t timestamp_ntz")
     assert project(a, {"key": "k"}).columns == ["key"]
     assert add_constants(a, {"service_type": "Yellow"}).select("service_type").distinct().first()[0] == "Yellow"
-    assert keep_columns(a, ["k", "brand"]).select("brand").first()[0] == "N/A"
+    assert keep_columns(a, {"k": "bigint", "brand": "string", "price": "double"}).select("brand", "price").first() == ("N/A", None)
     assert {r["k"]: r["s"] for r in latest_by_key(a, ["k"], "t").collect()} == {1: "y", 2: "z"}
     assert [r["k"] for r in sort_desc(a.select("k").distinct(), ["k"]).collect()] == [2, 1]
     assert preview(a, 1, ["s"]).first()["s"] == "x"

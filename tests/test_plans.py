@@ -66,18 +66,19 @@ def test_monthly_load_lookup_reads_only_touched_months(spark, sf001):
 
     from farebox.plans import monthly_loads as ml
     from farebox.session import new_database
-    from farebox.sinks.merge import batch_prune_values, target_keys
+    from farebox.sinks.merge import batch_prune_values, known_keys
 
     raw = read_table(spark, sf001, "yellow_trips")
     files = ml.monthly_files(raw)
     table = f"{new_database(spark, 'plan_load')}.t"
     ml.load_files_in_order(raw, table, "yellow", files[:3])
-    staged = ml.declared_batch(raw.where(F.col("filename") == files[3]), "yellow")
-    staged = ml.stamp_batch(staged, "yellow").withColumn(ml.PRUNE_COL, F.trunc(F.to_date("tpep_pickup_datetime"), "MM"))
+    # The stamped rows are written once; no later step of the merge reads the input again.
+    staged = ml.stamped_rows(raw.where(F.col("filename") == files[3]), "yellow")
+    assert "yellow_trips" not in plan_text(staged)
     months = batch_prune_values(staged, ml.PRUNE_COL)
-    keys = target_keys(spark, table, "unique_row_id", ml.PRUNE_COL, months)
-    text = plan_text(keys)
-    assert "PartitionFilters: [" in text and "ReadSchema: struct<unique_row_id:string>" in text
+    text = plan_text(known_keys(staged, table, "unique_row_id", ml.PRUNE_COL, months))
+    assert any(f"{ml.PRUNE_COL}#" in part for part in text.split("PartitionFilters: [")[1:])
+    assert "ReadSchema: struct<unique_row_id:string>" in text
     stored = {r[0] for r in spark.table(table).select(ml.PRUNE_COL).distinct().collect()}
     read = {r[0] for r in spark.table(table).where(F.col(ml.PRUNE_COL).isin([m for m in months if m])).select(ml.PRUNE_COL).distinct().collect()}
     assert read < stored

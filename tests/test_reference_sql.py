@@ -37,6 +37,7 @@ CASES = [
     (monthly_loads.run_monthly_load_yellow, monthly_loads_sql.MONTHLY_LOAD_YELLOW_SQL),
     (monthly_loads.run_monthly_load_green, monthly_loads_sql.MONTHLY_LOAD_GREEN_SQL),
     (monthly_loads.run_backfill_trip_months, monthly_loads_sql.BACKFILL_TRIP_MONTHS_SQL),
+    (monthly_loads.run_withdraw_trip_file, monthly_loads_sql.WITHDRAW_TRIP_FILE_SQL),
     (monthly_loads.run_late_rows_report, monthly_loads_sql.LATE_ROWS_REPORT_SQL),
     (trip_layouts.run_partitioned_trips_table, trip_layouts_sql.PARTITIONED_TRIPS_TABLE_SQL),
     (trip_layouts.run_clustered_trips_table, trip_layouts_sql.CLUSTERED_TRIPS_TABLE_SQL),
