@@ -4,7 +4,8 @@ E-mail addresses, IP addresses, payment cards and phone numbers follow fixed pat
 Credentials (keys, tokens, passwords) have no pattern of their own, so three labelers vote
 on every long code-like word and on every value assigned to a credential word, whatever its
 length and symbols: one on its shape, one on credential words before it, one on
-whether it is assigned to something or a code amid prose.  Expectation-maximisation estimates from the votes of the whole
+whether it is assigned to something or a code amid prose.  A plain word or a piece of program
+code after a credential word speaks against it.  Expectation-maximisation estimates from the votes of the whole
 table how reliable each labeler is; the resulting class probabilities train a naive Bayes
 classifier over the word's own features and votes, which decides on each span.
 
@@ -24,14 +25,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.llm.expressions import let
+from farebox.llm.expressions import let, running_list
 from farebox.sources.files import read_table
 
 # Possessive quantifiers keep the matches of the plain greedy patterns; the looks behind
 # stop a failed run from being tried again from each of its characters.
 EMAIL = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
 IP = r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}"
-CARD = r"[0-9](?:[\x20-]?+[0-9])++"
+# Runs of fewer digits are no cards, and would only make long lists of matches.
+CARD = r"[0-9](?:[\x20-]?+[0-9]){12,}+"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 # Words of 16 or more letters and digits with a letter among them.
 CODE_WORD = r"(?<![A-Za-z0-9])(?=[0-9]*+[A-Za-z])[A-Za-z0-9]{16,}+"
@@ -40,7 +42,7 @@ CODE_WORD = r"(?<![A-Za-z0-9])(?=[0-9]*+[A-Za-z])[A-Za-z0-9]{16,}+"
 KINDS = ("email", "ip", "card", "phone", "credential")
 
 # Words that announce a credential.
-CREDENTIAL_WORDS = ("password", "passwd", "pwd", "token", "secret", "apikey", "api_key", "access_key", "auth", "bearer", "credential")
+CREDENTIAL_WORDS = ("password", "passwd", "pwd", "token", "secret", "secret_key", "private_key", "apikey", "api_key", "access_key", "auth", "bearer", "credential")
 # A credential word, also at the end of a longer name, up to the start of the value assigned to it.
 # The look ahead passes over names that nothing is assigned to.
 ASSIGNMENT = (
@@ -49,10 +51,12 @@ ASSIGNMENT = (
     r"[\"']?+[\x20\t]*+[=:]++[\x20\t]*+[\"']?+")
 # The value ends at its closing quote or else at a blank, without the punctuation before that.
 ASSIGNED = (
-    ASSIGNMENT + r"(?![\"'])(?:(?<=\")[^\"\\\r\n]*+(?:\\[^\r\n][^\"\\\r\n]*+){0,99}+(?=\")"
-    r"|(?<=')[^'\\\r\n]*+(?:\\[^\r\n][^'\\\r\n]*+){0,99}+(?=')|\S*[^\s\"'.,;:)\]}])")
+    ASSIGNMENT + r"(?![\"'])(?:(?<=\")[^\"\\\r\n]*+(?:\\[^\r\n][^\"\\\r\n]*+)*+(?=\")"
+    r"|(?<=')[^'\\\r\n]*+(?:\\[^\r\n][^'\\\r\n]*+)*+(?=')|\S*[^\s\"'.,;:)\]}])")
 # Shapes of issued keys: a fixed prefix with capitals and digits, or hexadecimal digits.
 KEY_SHAPE = r"^(?:A[KS]IA[A-Z0-9]{12,}|gh[a-z]_?[A-Za-z0-9]{20,}|[0-9a-f]{16,}|[0-9A-F]{16,})$"
+# What code and prose put after a credential word without quotes: a plain word, or a name that is called, indexed or looked into.
+PLAIN_VALUE = r"^(?:[A-Za-z]?[a-z]*|[A-Za-z_]\w{0,29}(?:\.[A-Za-z_]\w{0,29})*+(?:[(\[].*)?|[A-Za-z_]\w{0,29}(?:\.[A-Za-z_]\w{0,29})+)$"
 
 LABELERS = ("shape", "gazetteer", "context")
 FEATURES = ("alphabet", "digits")
@@ -89,21 +93,20 @@ def matches(text: Column, pattern: str) -> Column:
 
     Matches and the gaps between them alternate, so running lengths give the positions.
     """
+    kind = "struct<start:int,end:int,text:string,before:string>"
+
     def located(found: Column, gaps: Column) -> Column:
-        def step(done: Column, i: Column) -> Column:
-            start = done["at"] + F.length(gaps[i])
+        def step(at: Column, i: Column, _: Column) -> tuple[Column, Column]:
+            start = at + F.length(gaps[i])
             end = start + F.length(found[i])
-            one = F.struct(
+            return end, F.struct(
                 start.alias("start"), end.alias("end"), found[i].alias("text"),
                 F.lower(F.right(gaps[i], F.lit(CONTEXT_CHARS))).alias("before"))
-            return F.struct(end.alias("at"), F.concat(done["out"], F.array(one)).alias("out"))
 
-        nothing = F.expr("struct(0 AS at, CAST(array() AS array<struct<start:int,end:int,text:string,before:string>>) AS out)")
-        return F.aggregate(F.sequence(F.lit(0), F.size(found) - 1), nothing, step, lambda done: done["out"])
+        return running_list(F.size(found), kind, step)["out"]
 
-    none = F.expr("CAST(array() AS array<struct<start:int,end:int,text:string,before:string>>)")
     return let(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), lambda found: F.when(
-        F.size(found) > 0, let(F.split(text, pattern, -1), lambda gaps: located(found, gaps))).otherwise(none))
+        F.size(found) > 0, let(F.split(text, pattern, -1), lambda gaps: located(found, gaps))).otherwise(F.expr(f"CAST(array() AS array<{kind}>)")))
 
 
 def pattern_spans(text: Column) -> Column:
@@ -129,11 +132,12 @@ def labelled_codes(text: Column) -> Column:
     def vote(m: Column, name: Column) -> Column:
         word, before = F.substring(m["text"], F.length(name) + 1, F.length(m["text"])), F.concat(m["before"], F.lower(name))
         digits = F.length(F.regexp_replace(word, "[^0-9]", ""))
+        plain = name.rlike(r"[^\"']$") & word.rlike(PLAIN_VALUE)
         return F.struct(
             (m["start"] + F.length(name)).alias("start"), m["end"].alias("end"),
             F.when(digits == 0, 0).when(word.rlike(KEY_SHAPE), 1).otherwise(-1).alias("shape"),
-            F.when(before.rlike("|".join(CREDENTIAL_WORDS)), 1).otherwise(-1).alias("gazetteer"),
-            F.when(before.rlike(r"[=:][\x20\t\"']*$"), 1).when(before.rlike(r"[\p{L},.]\s$"), (digits > 0).cast("int"))
+            F.when(plain, 0).when(before.rlike("|".join(CREDENTIAL_WORDS)), 1).otherwise(-1).alias("gazetteer"),
+            F.when(plain, 0).when(before.rlike(r"[=:][\x20\t\"']*$"), 1).when(before.rlike(r"[\p{L},.]\s$"), (digits > 0).cast("int"))
             .otherwise(-1).alias("context"),
             F.when(word.rlike("^[a-z]+$"), 0).when(word.rlike("^[A-Z0-9]+$"), 1).when(word.rlike("^[0-9a-f]+$"), 2)
             .when(word.rlike("^[A-Za-z][a-z]+$"), 3).otherwise(4).alias("alphabet"),
@@ -212,17 +216,23 @@ def all_spans(text: Column, classifier: CodeClassifier) -> Column:
 
 def redact(text: Column, spans: Column) -> Column:
     """The text with each span replaced by its kind in brackets; overlapping spans hide all they cover."""
-    def step(done: Column, span: Column) -> Column:
-        gap = F.substring(text, done["at"] + 1, F.greatest(span["start"] - done["at"], F.lit(0)))
-        shown = F.when(span["start"] >= done["at"], F.concat(gap, F.lit("["), F.upper(span["kind"]), F.lit("]"))).otherwise("")
-        return F.struct(F.greatest(done["at"], span["end"]).alias("at"), F.concat(done["out"], F.array(shown)).alias("out"))
+    ordered = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
 
-    def rest(done: Column) -> Column:
-        return F.concat(F.array_join(done["out"], ""), F.substring(text, done["at"] + 1, F.length(text)))
+    def hide(span: Column) -> Column:
+        def part(at: Column, last: Column) -> Column:
+            # Text before a place is counted through to find it, so each block works on its own stretch.
+            return F.struct(at.alias("at"), F.substring(text, at + 1, F.greatest(span[last]["start"] - at, F.lit(0))).alias("text"))
 
-    ordered = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
-    start = F.expr("struct(0 AS at, CAST(array() AS array<string>) AS out)")
-    return F.when(F.size(spans) > 0, F.aggregate(ordered, start, step, rest)).otherwise(text)
+        def step(at: Column, i: Column, block: Column) -> tuple[Column, Column]:
+            start = span[i]["start"]
+            gap = F.substring(block["text"], at - block["at"] + 1, F.greatest(start - at, F.lit(0)))
+            shown = F.when(start >= at, F.concat(gap, F.lit("["), F.upper(span[i]["kind"]), F.lit("]"))).otherwise("")
+            return F.greatest(at, span[i]["end"]), shown
+
+        return let(running_list(F.size(span), "string", step, part), lambda done: F.concat(
+            F.array_join(done["out"], ""), F.substring(text, done["at"] + 1, F.length(text))))
+
+    return F.when(F.size(spans) > 0, let(ordered, hide)).otherwise(text)
 
 
 def redact_documents(docs: DataFrame, text: str = "text") -> DataFrame:

@@ -7,6 +7,7 @@ import hashlib
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -152,6 +153,29 @@ def test_redaction_hides_passwords_of_any_length_and_symbols(spark):
     assert hidden[3] == 'the token = "[CREDENTIAL]" of extraordinarilylongwords here'
 
 
+def test_redaction_leaves_code_and_prose_and_hides_long_secrets(spark):
+    # Made-up credentials, program code and prose.
+    rng = random.Random(10)
+    rows = [(i, f'the token = "{rng.getrandbits(160):040x}" of extraordinarilylongwords here') for i in range(60)]
+    escaped = "a9" + r"\n" * 5_000
+    said = {
+        "def login(user, password: str) -> None": None, "token = lexer.next_token()": None, "token = self.tokens[3]": None,
+        "the secret: never give up": None, "secret_key = 'abcDEF12'": "secret_key = '[CREDENTIAL]'",
+        f'secret="{escaped}" end': 'secret="[CREDENTIAL]" end'}
+    docs = table(spark, rows + [(100 + i, text) for i, text in enumerate(said)])
+    hidden = {r["doc_id"]: r["text"] for r in personal_data.redact_documents(docs).collect()}
+    assert [hidden[100 + i] for i in range(len(said))] == [after or text for text, after in said.items()]
+
+
+def test_texts_full_of_numbers_and_addresses_take_linear_time(spark):
+    # Made-up numbers and addresses.
+    numbers, addresses = " ".join(str(1000 + i) for i in range(200_000)), " ".join(f"u{i}@mail.example" for i in range(50_000))
+    started = time.perf_counter()
+    hidden = [r["text"] for r in personal_data.redact_documents(table(spark, [(1, numbers), (2, addresses)])).orderBy("doc_id").collect()]
+    assert hidden == [numbers, " ".join(["[EMAIL]"] * 50_000)]
+    assert time.perf_counter() - started < 60
+
+
 @pytest.fixture(scope="module")
 def ranks():
     return byte_pairs.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], byte_pairs.RANK_FILE))
