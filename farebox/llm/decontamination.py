@@ -13,7 +13,7 @@ Documents are first held against a bitmap of fixed size that marks the question
 hashes; only marked runs are joined, so the join grows with the matches, not the corpus.
 
 Defined results: null and empty texts match nothing; questions of up to 12 words are
-matched whole, so one of a single word is found wherever that word stands; in scripts
+matched whole, and one of a single word only matches a text that says nothing else; in scripts
 without spaces each letter counts as a word; repeated documents and questions give one row
 for each distinct pair of ids; an empty table on either side gives no leaks.
 """
@@ -43,6 +43,14 @@ UNITS = frozenset((
     "km", "cm", "mm", "metre", "metres", "meter", "meters", "mile", "miles", "kg", "gram", "grams", "pound", "pounds",
     "litre", "litres", "liter", "liters", "second", "seconds", "minute", "minutes", "hour", "hours", "day", "days",
     "week", "weeks", "month", "months", "year", "years", "dollar", "dollars", "euro", "euros", "cent", "cents", "percent",
+    "inch", "inches", "foot", "feet", "yard", "yards", "acre", "acres", "ounce", "ounces", "ton", "tons", "tonne", "tonnes",
+    "gallon", "gallons", "quart", "quarts", "pint", "pints", "ml", "mg", "kilometre", "kilometres", "kilometer", "kilometers",
+    "centimetre", "centimetres", "centimeter", "centimeters", "kilogram", "kilograms", "degree", "degrees", "mph", "watt", "watts", "volt", "volts",
+))
+NUMBER_WORDS = frozenset((
+    "two", "three", "four", "five", "six", "seven", "eight", "nine", "ten", "eleven", "twelve", "thirteen", "fourteen", "fifteen",
+    "sixteen", "seventeen", "eighteen", "nineteen", "twenty", "thirty", "forty", "fifty", "sixty", "seventy", "eighty", "ninety",
+    "hundred", "thousand", "million",
 ))
 NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
 SLOT_CODES = WordCodes().of([NUMBER, NAME, UNIT])
@@ -72,7 +80,7 @@ def template_word(word: str) -> str:
     if _unspaced.match(word):
         return word
     bare = _edges("", word)
-    if _number(bare):
+    if _number(bare) or bare.lower() in NUMBER_WORDS:
         return NUMBER
     if not bare or not any(map(str.isalnum, bare)):
         return ""
@@ -99,7 +107,7 @@ class RunFinder:
         coded, plain = coded[filled], None
         slots_before = np.concatenate(([0], np.cumsum((coded[:, None] == SLOT_CODES).any(axis=1))))
         for length in lengths:
-            if length > len(coded):
+            if length > len(coded) or length == 1 < len(coded):
                 continue
             hashes = window_hashes(coded, length)
             as_written = (slots_before[length:] - slots_before[:-length] > MOST_SLOTS * length) | (length < SHORTEST)

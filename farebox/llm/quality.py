@@ -93,6 +93,7 @@ def measures(text: Column) -> Column:
             )).alias("lines"),
             repeated_words(words).alias("n_repeat_words"),
             F.size(stops).cast("long").alias("n_stop_words"),
+            F.regexp_count(whole, F.lit(r"[\p{L}&&[^\p{IsLatin}]]")).cast("long").alias("n_other_letters"),
         )
 
     return let(words_of(whole), counted)
@@ -105,20 +106,21 @@ def ratios(found: Column) -> dict[str, Column]:
         "n_words": found["n_words"],
         "mean_word_chars": found["word_chars"] / words,
         "symbol_ratio": found["n_symbols"] / F.greatest(found["word_chars"], F.lit(1)),
-        "stop_word_ratio": found["n_stop_words"] / words,
+        # The list has no words of other scripts, so it says nothing about texts written in them.
+        "stop_word_ratio": F.when(found["n_other_letters"] * 2 <= found["word_chars"], found["n_stop_words"] / words),
         "dup_line_ratio": found["lines"]["repeated"] / F.greatest(found["lines"]["all"], F.lit(1)),
         "repeat_ratio": found["n_repeat_words"] / words,
     }
 
 
 def compile_rules(found: Column, rules: tuple[Threshold, ...]) -> Column:
-    """One boolean expression that is true where every rule holds."""
+    """One boolean expression that is true where every rule holds; a rule on a measure that is null does not apply."""
     by_name, passed = ratios(found), F.lit(True)
     for rule in rules:
         if rule.least is not None:
-            passed = passed & (by_name[rule.measure] >= rule.least)
+            passed = passed & F.coalesce(by_name[rule.measure] >= rule.least, F.lit(True))
         if rule.most is not None:
-            passed = passed & (by_name[rule.measure] <= rule.most)
+            passed = passed & F.coalesce(by_name[rule.measure] <= rule.most, F.lit(True))
     return passed
 
 

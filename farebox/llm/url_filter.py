@@ -31,7 +31,7 @@ from farebox.session import new_work_dir
 from farebox.sources.files import read_table
 
 MOST_RULES = 20_000_000
-HEADER = struct.Struct("<qqq")
+HEADER = struct.Struct("<qqqq")
 
 
 @dataclass(frozen=True)
@@ -67,7 +67,7 @@ class DigestArray:
 
     def __init__(self, path: str):
         data = np.memmap(path, np.uint8, "r")
-        n, n_lengths, text_bytes = HEADER.unpack(data[: HEADER.size].tobytes())
+        n, n_lengths, text_bytes, self.most_labels = HEADER.unpack(data[: HEADER.size].tobytes())
         at = HEADER.size
         self.keys = data[at : at + 8 * n].view(np.uint64)
         at += 8 * n
@@ -85,8 +85,9 @@ class DigestArray:
             raise ValueError(f"{len(entries)} rules are more than the {MOST_RULES} that are shipped to every machine")
         texts = [f"{rule}\n{verdict}".encode() for _, rule, verdict in entries]
         lengths = sorted({len(rule[rule.find("/"):]) if "/" in rule else 0 for _, rule, _ in entries})
+        most_labels = max((rule.split("/", 1)[0].count(".") + 1 for _, rule, _ in entries), default=0)
         return b"".join((
-            HEADER.pack(len(entries), len(lengths), sum(map(len, texts))),
+            HEADER.pack(len(entries), len(lengths), sum(map(len, texts)), most_labels),
             np.array([key for key, _, _ in entries], np.uint64).tobytes(),
             np.cumsum([0, *map(len, texts)], dtype=np.int64).tobytes(),
             np.array(lengths, np.int64).tobytes(),
@@ -118,9 +119,9 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         out.close()
 
 
-def _candidates(host: str, path: str, path_lengths: list[int]) -> list[str]:
-    """Every string that could be a rule for the URL, the one that wins first."""
-    labels = host.split(".") if host else []
+def _candidates(host: str, path: str, path_lengths: list[int], most_labels: int) -> list[str]:
+    """Every string that could be a rule for the URL, the one that wins first; no rule's host has more labels."""
+    labels = host.rsplit(".", most_labels)[-most_labels:] if host and most_labels else []
     hosts = [".".join(labels[i:]) for i in range(len(labels))]
     return sorted((h + path[:n] for h in hosts for n in path_lengths if n <= len(path)), key=len, reverse=True)
 
@@ -139,7 +140,7 @@ def judge_urls(pages: DataFrame, rules: Iterable[Rule], default: str = "allow",
             hosts, paths = batch.column("host").to_pylist(), batch.column("path").to_pylist()
             strings, bounds = [], [0]
             for host, path in zip(hosts, paths):
-                strings.extend(_candidates(host, path, array.path_lengths))
+                strings.extend(_candidates(host, path, array.path_lengths, array.most_labels))
                 bounds.append(len(strings))
             verdicts = array.find(strings)
             hits = [next((k for k in range(a, b) if verdicts[k]), None) for a, b in zip(bounds, bounds[1:])]

@@ -95,7 +95,9 @@ def parse_record(data: bytes) -> dict:
         raise ValueError(f"missing {', '.join(missing)}")
     if rest[-4:] != b"\r\n\r\n" or not fields["content-length"].isdigit() or int(fields["content-length"]) != len(rest) - 4:
         raise ValueError(f"Content-Length {fields['content-length']} for {len(rest) - 4} bytes")
-    http, _, payload = rest[:-4].partition(b"\r\n\r\n")
+    # Only HTTP messages have headers of their own; any other block is all payload.
+    is_http = fields.get("content-type", "").lower().startswith("application/http")
+    http, _, payload = rest[:-4].partition(b"\r\n\r\n") if is_http else (b"", b"", rest[:-4])
     revisit = fields["warc-type"] == "revisit"
     size = re.search(rb"(?i)\r\ncontent-length:\s*([0-9]+)", http)
     if size and not revisit and int(size[1]) != len(payload):
@@ -158,7 +160,8 @@ def write_archives(pages: DataFrame, path: str, dictionary: bytes, date: str) ->
                 yield pa.RecordBatch.from_arrays([pa.array(frames, pa.binary())], names=["frame"])
 
     frames = pages.select("record_id", "record_type", "url", "refers_to", "html").mapInArrow(run, "frame binary")
-    frames.select(F.col("frame").cast("string")).write.option("lineSep", BETWEEN_FRAMES.decode()).text(path)
+    # A task must not start a second file, which would lack the dictionary.
+    frames.select(F.col("frame").cast("string")).write.option("lineSep", BETWEEN_FRAMES.decode()).option("maxRecordsPerFile", 0).text(path)
 
 
 def read_archives(spark: SparkSession, path: str, strict: bool = True) -> DataFrame:

@@ -60,6 +60,13 @@ def test_quality_measures_match_brute_force(spark):
         assert m["n_symbols"] == sum(c in "#*$%&|<>" for c in text or "")
 
 
+def test_texts_in_other_scripts_are_not_held_against_the_stop_words(spark):
+    rng = random.Random(3)
+    russian = " ".join(rng.choice(("река", "камень", "свет", "идёт", "под", "старый", "дом", "и", "в", "зелёный", "быстро")) + rng.choice(("", "а")) for _ in range(120))
+    listed = " ".join(f"keyword{rng.randrange(10**6)}" for _ in range(120))
+    assert [r["doc_id"] for r in quality.keep_good_documents(table(spark, [(1, russian), (2, listed)])).collect()] == [1]
+
+
 def test_quality_filter_keeps_columns_and_drops_short_texts(spark):
     docs = table(spark, [*ODD, (9, prose(2, 120))])
     kept = quality.keep_good_documents(docs)
@@ -238,6 +245,15 @@ def test_questions_without_a_useful_template_are_found_word_for_word(spark):
     assert leaks(spark, questions, texts + others) == {(i, i, True) for i in range(7)}
 
 
+def test_number_words_and_other_units_do_not_hide_a_question(spark):
+    asked = "a rope of {} {} is cut into {} equal parts how long is each of them"
+    assert leaks(spark, [asked.format(12, "feet", 3)], [asked.format("twelve", "yards", "four")]) == {(0, 0, False)}
+
+
+def test_a_question_of_one_word_only_matches_a_text_of_that_word(spark):
+    assert leaks(spark, ["Yes"], ["Yes.", "Yes, the river is old", "yes and no"]) == {(0, 0, True)}
+
+
 def test_similarity_join_matches_brute_force(spark):
     rng, rows = random.Random(8), list(ODD)
     for group in range(12):
@@ -289,6 +305,24 @@ def test_archive_round_trip_and_revisits(spark, scratch):
     assert first.startswith("urn:page:3:") and {r["refers_to"] for r in found if r["payload_bytes"] == 4} == {None, first}
 
 
+def test_archives_are_whole_where_sessions_limit_files(spark, scratch):
+    pages = spark.createDataFrame([(i, "u", prose(i, 60)) for i in range(40)], "page_id long, url string, html string").coalesce(1)
+    spark.conf.set("spark.sql.files.maxRecordsPerFile", "10")
+    try:
+        web_archive.write_archives(web_archive.mark_revisits(pages), f"{scratch}/a", web_archive.train_dictionary([prose(i, 200) for i in range(300)]), "2024-01-01T00:00:00Z")
+    finally:
+        spark.conf.unset("spark.sql.files.maxRecordsPerFile")
+    assert web_archive.read_archives(spark, f"{scratch}/a").count() == 40
+
+
+def test_records_without_http_keep_their_whole_block():
+    block = b"software: x\r\n\r\nformat: WARC"
+    for kind, content in (("warcinfo", "application/warc-fields"), ("resource", "text/plain")):
+        head = f"WARC/1.1\r\nWARC-Type: {kind}\r\nWARC-Record-ID: <r>\r\nWARC-Date: d\r\nContent-Type: {content}\r\nContent-Length: {len(block)}"
+        digest = f"\r\nWARC-Payload-Digest: sha1:{web_archive.payload_digest(hashlib.sha1(block).digest())}\r\n\r\n"
+        assert web_archive.parse_record((head + digest).encode() + block + b"\r\n\r\n")["payload"] == block
+
+
 def test_broken_records_are_reported():
     record = web_archive.make_record("r", "response", "u", None, b"payload", "2024-01-01T00:00:00Z")
     assert web_archive.parse_record(record)["payload"] == b"payload"
@@ -320,7 +354,8 @@ def test_url_rules_pick_the_longest_match(spark):
     urls = {
         "https://WWW.Example.org/en/12?q": ("example.org/en/1", "block"), "http://example.org/fr": ("org/", "allow"),
         "http://xcom/de/": (None, "allow"), "http://a.com/de/x#y": ("com/de/", "block"), "no scheme": (None, "allow"), None: (None, "allow"),
-        "http://org": (None, "allow")}
+        "http://org": (None, "allow"), f"http://{'a.' * 100_000}example.org/es/x": ("org/", "allow"),
+        f"http://{'a.' * 100_000}example.org/en/1": ("example.org/en/1", "block")}
     pages = spark.createDataFrame([(i, u) for i, u in enumerate(urls)], "page_id long, url string")
     found = {r["page_id"]: (r["rule"], r["verdict"]) for r in url_filter.judge_urls(pages, rules).collect()}
     assert list(urls.values()) == [found[i] for i in range(len(urls))]
