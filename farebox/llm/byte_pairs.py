@@ -186,10 +186,10 @@ def _encoder_for(vocabulary: str, ranks: dict[bytes, int]) -> Encoder:
     return _encoders[vocabulary]
 
 
-def encode_texts(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+def encode_texts(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", keep: tuple[str, ...] = ("doc_id",), with_ids: bool = False) -> DataFrame:
     """Token ids of every text with the kept columns, and digests that prove the round trip.
 
-    Adds ``n_tokens``, ``ids_sha256`` (over little-endian unsigned 32-bit ids) and
+    Adds ``ids`` if asked for, ``n_tokens``, ``ids_sha256`` (over little-endian unsigned 32-bit ids) and
     ``decoded_sha256`` (over the bytes decoded from the ids).
     """
     spark = docs.sparkSession
@@ -201,7 +201,7 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", k
         encoder = _encoder_for(vocabulary, shared.value)
         for batch in batches:
             texts = [value or "" for value in batch.column(batch.num_columns - 1).to_pylist()]
-            counts, ids_digests, text_digests, at = [], [], [], 0
+            counts, ids_digests, text_digests, encoded, at = [], [], [], [], 0
             while at < len(texts):
                 chars, end = 0, at
                 while end < len(texts) and (chars == 0 or chars + len(texts[end]) <= CHARS_AT_ONCE):
@@ -209,16 +209,19 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", k
                     end += 1
                 for ids in encoder.encode(texts[at:end]):
                     counts.append(len(ids))
+                    if with_ids:
+                        encoded.append(ids)
                     ids_digests.append(hashlib.sha256(ids.astype("<u4").tobytes()).hexdigest())
                     text_digests.append(hashlib.sha256(encoder.decode(ids)).hexdigest())
                 at = end
+            lists = [pa.array(encoded, pa.list_(pa.int32()))] if with_ids else []
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:-1], pa.array(counts, pa.int64()), pa.array(ids_digests, pa.string()), pa.array(text_digests, pa.string())],
-                names=[*keep, "n_tokens", "ids_sha256", "decoded_sha256"],
+                [*batch.columns[:-1], *lists, pa.array(counts, pa.int64()), pa.array(ids_digests, pa.string()), pa.array(text_digests, pa.string())],
+                names=[*keep, *["ids"][: len(lists)], "n_tokens", "ids_sha256", "decoded_sha256"],
             )
 
     return docs.select(*keep, docs[text].alias("_text")).mapInArrow(
-        run, f"{fields}, n_tokens bigint, ids_sha256 string, decoded_sha256 string")
+        run, f"{fields}, {'ids array<int>, ' if with_ids else ''}n_tokens bigint, ids_sha256 string, decoded_sha256 string")
 
 
 def tokenize_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

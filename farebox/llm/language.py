@@ -17,6 +17,7 @@ language that comes first in the alphabet.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -156,11 +157,22 @@ def is_held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string")) % 5 == 0, F.lit(False))
 
 
+def _hash_bound(rows: int) -> int:
+    """A hash value that about ten times the wanted rows of a language lie below; the largest one if there are fewer."""
+    return min(2**63 - 1, -(2**63) + 10 * DOCS_A_LANGUAGE * 2**64 // max(rows, 1))
+
+
 def train_tagger(labelled: DataFrame, key: str = "doc_id", text: str = "text", label: str = "lang") -> ByteTagger | None:
-    """Train on a bounded sample of labelled texts; None if there are none."""
+    """Train on a bounded sample of labelled texts; None if there are none.
+
+    The sample holds the smallest id hashes of each language.  A bound on the hash, set from
+    the language's number of rows, leaves out nearly all others before any are ordered.
+    """
     order = F.xxhash64(F.col(key))
+    sizes = labelled.where(F.col(label).isNotNull()).groupBy(label).count().collect()
+    bound = reduce(lambda rest, row: F.when(F.col(label) == row[0], F.lit(_hash_bound(row["count"]))).otherwise(rest), sizes, F.lit(2**63 - 1))
     begin = F.pmod(order, F.greatest(F.length(text) - PASSAGE_CHARS, F.lit(1))).cast("int") + 1
-    passages = labelled.where(F.col(label).isNotNull() & F.col(text).rlike(r"\p{L}")).select(
+    passages = labelled.where(F.col(label).isNotNull() & (order <= bound) & F.col(text).rlike(r"\p{L}")).select(
         F.col(label).alias("label"), order.alias("order"), F.substring(F.col(text), begin, F.lit(PASSAGE_CHARS)).alias("passage"))
     ranked = passages.withColumn("rank", F.row_number().over(Window.partitionBy("label").orderBy("order", "passage")))
     sample = ranked.where(F.col("rank") <= DOCS_A_LANGUAGE).orderBy("label", "rank").collect()
