@@ -37,8 +37,9 @@ def personal_data_redaction(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def tokenization(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token counts and digests of every document's ids and decoded text."""
-    return byte_pairs.encode_texts(docs, byte_pairs.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], byte_pairs.RANK_FILE)))
+    """Every document's token ids, with their number and digests of the ids and the decoded text."""
+    ranks = byte_pairs.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], byte_pairs.RANK_FILE))
+    return byte_pairs.encode_texts(docs, ranks, with_ids=True)
 
 
 STAGES = [
