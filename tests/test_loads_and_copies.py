@@ -63,3 +63,21 @@ def test_a_later_load_widens_types_and_keeps_values(spark):
     assert rows == {(3.0, "7", None), (4.0, None, None), (2.5, "x", 1)}
     got = {tuple(r) for r in api_rides.evolved_columns(dest, "t").collect()}
     assert got == {("fare", 1, "bigint", "double", 3), ("code", 1, "bigint", "string", 2), ("tip", 2, "bigint", "bigint", 1)}
+
+
+def test_a_document_merge_rewrites_only_the_buckets_it_touches(spark, sf0001):
+    rides = documents.read_documents(spark, f"{sf0001}/nested_rides.parquet").drop("time")
+    dest = documents.Destination(spark)
+    load = lambda docs: documents.ingest_documents(dest, docs, "rides", "merge", cursor_col="updated_at", key="record_hash")
+    files = lambda table: {row[0]: row[1] for row in spark.table(dest.t(table)).select(documents.BUCKET, "_metadata.file_path").distinct().collect()}
+    load(rides)
+    before = {table: files(table) for table in ("rides", "rides__passengers")}
+    # One made-up later version of a ride, without passengers.
+    one = rides.orderBy(F.desc("updated_at"), "record_hash").limit(1).withColumns({
+        "updated_at": F.col("updated_at") + F.expr("INTERVAL 1 DAY"), "passengers": F.filter("passengers", lambda _: F.lit(False)), "_src_row": F.lit(10**9)})
+    assert load(one)["rows"] == {"rides": 1, "rides__passengers": 0}
+    for table, was in before.items():
+        now = files(table)
+        assert len({bucket for bucket in was if now.get(bucket) != was[bucket]}) <= 1
+    ids = spark.table(dest.t("rides")).select(F.col("_row_id").alias("_parent_id"))
+    assert spark.table(dest.t("rides__passengers")).join(ids, "_parent_id", "left_anti").isEmpty()
