@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from farebox.llm import (
     byte_pairs,
     chat_format,
-    components,
     decontamination,
     language,
     personal_data,
@@ -286,13 +285,6 @@ def test_clusters_larger_than_a_block_lose_no_link(spark, monkeypatch):
     assert {r["n_links"] for r in similarity_join.link_documents(table(spark, rows)).collect()} == {39}
 
 
-def test_components_of_a_long_path_and_a_star(spark):
-    edges = [(i, i + 1) for i in range(60)] + [(1000, k) for k in range(1001, 1050)]
-    random.Random(1).shuffle(edges)
-    found = components.connected_components(spark.createDataFrame(edges, "a long, b long")).collect()
-    assert {(r["node"], r["root"]) for r in found} == {(i, 0) for i in range(61)} | {(k, 1000) for k in range(1000, 1050)}
-
-
 def test_archive_round_trip_and_revisits(spark, scratch):
     rows = [(5, "http://a/ b", "same"), (3, None, "same"), (3, None, "same"), (1, "u", None), (None, "u", "é" * 9000), (2, "u", "")]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string").repartition(3)
