@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farebox.sinks.tables import settled
+
 # A body that is an empty JSON array.
 EMPTY_PAGE_RE = r"^\s*\[\s*\]\s*$"
 
@@ -23,22 +25,30 @@ def is_empty_page(body) -> "F.Column":
 def unique_pages(pages: DataFrame, feed: str = "feed", page_no: str = "page_no", fetched_at: str = "fetched_at") -> DataFrame:
     """One stored copy per (feed, page number): the earliest fetched; exact repeats count once.
 
-    Each task keeps its own earliest copy of a page before the shuffle.
+    Which pages are stored more than once is found from their numbers alone, in a job of its
+    own.  Only the bodies of those pages are shuffled.
     """
+    stored = pages.select(feed, page_no, fetched_at, "body")
+    counted = pages.groupBy(F.col(feed).alias("__feed"), F.col(page_no).alias("__no")).count()
+    repeated = settled(counted.where("count > 1").drop("count"), "repeated-pages")
+    if repeated.isEmpty():
+        return stored
+    same = F.col(feed).eqNullSafe(F.col("__feed")) & F.col(page_no).eqNullSafe(F.col("__no"))
     packed = F.struct(F.col(fetched_at).alias("t"), F.col("body").alias("b"))
-    return pages.groupBy(feed, page_no).agg(F.min(packed).alias("__p")).select(
+    earliest = stored.join(repeated, same, "left_semi").groupBy(feed, page_no).agg(F.min(packed).alias("__p")).select(
         feed, page_no, F.col("__p.t").alias(fetched_at), F.col("__p.b").alias("body")
     )
+    return stored.join(repeated, same, "left_anti").union(earliest)
 
 
 def listing_pages(pages: DataFrame, feed: str = "feed", page_no: str = "page_no", fetched_at: str = "fetched_at") -> DataFrame:
     """Pages of each feed's listing: unique pages numbered below the feed's first empty page.
 
-    The end page of each feed comes from a body-free projection (a regular
-    expression test, no parsing) and has one row per feed.
+    The end page of each feed comes from a regular expression test, without parsing, and is
+    one written row per feed, so that Spark knows its size and need not move the pages to it.
     """
     unique = unique_pages(pages, feed, page_no, fetched_at)
-    ends = pages.where(is_empty_page(F.col("body"))).groupBy(feed).agg(F.min(page_no).alias("__end"))
+    ends = settled(pages.where(is_empty_page(F.col("body"))).groupBy(feed).agg(F.min(page_no).alias("__end")), "listing-ends")
     joined = unique.join(ends, feed, "left")
     kept = joined.where(F.col("__end").isNull() | (F.col(page_no) < F.col("__end"))).drop("__end")
     return kept.where(~is_empty_page(F.col("body")))

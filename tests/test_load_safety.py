@@ -17,7 +17,8 @@ from farebox.session import new_database
 from farebox.plans.trip_layouts import partitioned_trips, run_vendor_trips_in_range, stored_layout
 from farebox.sinks.merge import KeyViolation, insert_with_primary_key, key_bucket, merge_upsert, write_disposition
 from farebox.sinks.tables import create_table, create_table_as
-from farebox.sources.pages import unique_pages
+from farebox.sources.files import read_table
+from farebox.sources.pages import read_listing_records, unique_pages
 from farebox.streaming.trip_files import ingest_new_files, ingested_rows
 
 
@@ -27,6 +28,20 @@ def test_an_exact_page_repeat_counts_once(spark):
     assert sorted(r["body"] for r in unique_pages(pages).collect()) == ["[1]", "[3]"]
 
 
+def test_page_bodies_are_not_shuffled(spark, sf001, capsys):
+    pages = read_table(spark, sf001, "ride_pages")
+    read_listing_records(pages).explain()
+    assert "Exchange hashpartitioning" not in capsys.readouterr().out
+
+
+def test_only_repeated_pages_are_replaced(spark):
+    rows = [("f", 1, "2024-01-02", "[1]"), ("f", 1, "2024-01-01", "[2]"), ("f", 2, "2024-01-01", "[3]"), ("f", 3, "2024-01-01", " [ ] "),
+            ("f", 4, "2024-01-01", "[4]"), ("g", 1, "2024-01-01", "[5, 6]"), ("g", 1, "2024-01-01", "[5, 6]")]
+    pages = spark.createDataFrame(rows, "feed string, page_no long, fetched_at string, body string")
+    found = read_listing_records(pages).orderBy("feed", "page_no", "record_idx").collect()
+    assert [(r["feed"], r["page_no"], r["record"]) for r in found] == [("f", 1, "2"), ("f", 2, "3"), ("g", 1, "5"), ("g", 1, "6")]
+
+
 def test_unconverged_ranks_raise(spark):
     nodes = spark.range(3)
     edges = spark.createDataFrame([(0, 1, 1.0), (1, 2, 1.0), (1, 0, 2.0)], "src long, dst long, weight double")

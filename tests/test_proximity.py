@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 
+from farebox.operators.components import connected_components
 from farebox.operators.proximity import EARTH_RADIUS_M, dense_clusters
 from farebox.plans.pickup_hotspots import PICKUP_HOTSPOTS_SQL, run_pickup_hotspots
 from oracle import assert_matches_sql
@@ -71,3 +72,10 @@ def test_one_place_shared_by_many_and_places_that_are_not_on_earth(spark):
 
 def test_hotspots_match_sql(spark, sf001):
     assert_matches_sql(run_pickup_hotspots(spark, sf001), sf001, PICKUP_HOTSPOTS_SQL)
+
+
+def test_components_of_a_long_path_and_a_star(spark):
+    edges = [(i, i + 1) for i in range(60)] + [(1000, k) for k in range(1001, 1050)]
+    random.Random(1).shuffle(edges)
+    found = connected_components(spark.createDataFrame(edges, "a long, b long")).collect()
+    assert {(r["node"], r["root"]) for r in found} == {(i, 0) for i in range(61)} | {(k, 1000) for k in range(1000, 1050)}
