@@ -27,6 +27,12 @@ def list_dir(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath()) for s in fs.listStatus(hpath))
 
 
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """Bytes of all files under ``path``, from the file system's own summary."""
+    fs, hpath = _fs_and_path(spark, path)
+    return int(fs.getContentSummary(hpath).getLength())
+
+
 def content_version(spark: SparkSession, path: str) -> str:
     """A text that changes whenever a file under ``path`` is added, removed or rewritten.
 

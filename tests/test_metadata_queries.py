@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import os
 import re
 
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from farebox.functions.text import snake_case
 from farebox.plans import api_rides, trip_layouts
 from farebox.session import shuffle_partitions_for
+from farebox.sinks.fs import stored_bytes
 from farebox.sources.files import read_table
 
 TS = re.compile(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$")
@@ -70,3 +72,11 @@ def test_describe_dataset_round_trips_file_schemas(spark, sf0001):
 def test_shuffle_sizing():
     assert shuffle_partitions_for(100 * 2**40, 8000) == 409600
     assert shuffle_partitions_for(1, 8) == 24
+
+
+def test_stored_bytes_count_every_file_below_a_folder(spark, scratch):
+    os.makedirs(f"{scratch}/a/b")
+    for name, size in (("a/one", 10), ("a/b/two", 32)):
+        with open(f"{scratch}/{name}", "wb") as out:
+            out.write(bytes(size))
+    assert stored_bytes(spark, scratch) == 42

@@ -113,5 +113,12 @@ def test_command_line_lists_and_runs_jobs(spark, sf0001, capsys):
 
     registry = jobs()
     assert "monthly_zone_revenue" in registry and "zero_fare_trips" in registry
-    assert main(["zero_fare_trips", sf0001]) == 0
+    sizes = ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.initialPartitionNum")
+    before = {name: spark.conf.get(name, None) for name in sizes}
+    try:
+        assert main(["zero_fare_trips", sf0001]) == 0
+        assert spark.conf.get(sizes[0]) == str(3 * spark.sparkContext.defaultParallelism)
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
     assert capsys.readouterr().out.strip() == "zero_fare_trips: 1 rows"
