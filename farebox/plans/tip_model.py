@@ -26,6 +26,9 @@ from farebox.sinks.tables import settled
 TRAIN_DAYS = (dt.date(2024, 1, 1), dt.date(2024, 5, 31))
 TEST_DAYS = (dt.date(2024, 6, 1), dt.date(2024, 6, 30))
 
+# Training rows that one task holds; each round of boosting reads them again.
+TRAINING_ROWS_PER_TASK = 200_000
+
 NUMERIC_FEATURES = [
     "fare_amount", "extra", "mta_tax", "tolls_amount", "improvement_surcharge", "trip_distance",
     "passenger_count", "ratecodeid", "hour", "weekday", "duration_minutes",
@@ -66,14 +69,34 @@ def tip_pipeline(seed: int = 7) -> Pipeline:
     ])
 
 
+def training_parts(train: DataFrame, rows: int) -> DataFrame:
+    """``rows`` training rows in parts of at most about ``TRAINING_ROWS_PER_TASK``.
+
+    Features are small on disk, so a scan packs millions of them into one task, where the
+    learner's copy is many times larger.
+    """
+    parts = -(-rows // TRAINING_ROWS_PER_TASK)
+    if parts < 2:
+        return train
+    parts = max(parts, train.sparkSession.sparkContext.defaultParallelism)
+    return train.withColumn("_row", F.monotonically_increasing_id()).repartition(parts, "_row").drop("_row")
+
+
+def fit_tip_model(train: DataFrame, rows: int) -> PipelineModel:
+    """The fitted pipeline: encoders learn from one scan each, the trees from evenly dealt parts."""
+    *encoders, trees = tip_pipeline().getStages()
+    encoded = Pipeline(stages=encoders).fit(train)
+    return PipelineModel([*encoded.stages, trees.fit(encoded.transform(training_parts(train, rows)))])
+
+
 def train_and_evaluate(features: DataFrame, model_path: str) -> DataFrame:
     """Fit on the training period, save the model, and report RMSE against the mean-tip baseline."""
     features = settled(features, "tip-features")
     train = features.where(F.col("pickup_date").between(*TRAIN_DAYS) & F.col("label").isNotNull())
     test = features.where(F.col("pickup_date").between(*TEST_DAYS) & F.col("label").isNotNull())
-    model: PipelineModel = tip_pipeline().fit(train)
-    model.write().save(model_path)
     mean_tip, n_train = train.agg(F.avg("label"), F.count(F.lit(1))).first()
+    model = fit_tip_model(train, n_train)
+    model.write().save(model_path)
     scored = model.transform(test).withColumn("baseline", F.lit(mean_tip))
     errors = scored.agg(
         F.count(F.lit(1)).alias("test_rows"),
