@@ -7,7 +7,8 @@ adds its own candidates, and a month of trips is staged from the candidates of t
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from farebox.functions.time import month_start_date
 from farebox.operators.relational import dedupe_by_key, filter_not_null
@@ -33,13 +34,34 @@ class StandingTrips:
         """Keep a load's candidate for each of its trips; returns the pickup months of these trips."""
         pickup = SERVICE_TIMES[service][0]
         known = filter_not_null(trips.select(*[f.name for f in schema_of(service).fields]), "VendorID")
-        candidates = dedupe_by_key(known, ["VendorID", pickup]).withColumn(PRUNE_COL, month_start_date(pickup))
-        write_batch(candidates, f"{self.folder}/{service}", load, [PRUNE_COL])
+        # The month leads the key: rows then come sorted by it, and are written without another shuffle or sort.
+        candidates = dedupe_by_key(known.withColumn(PRUNE_COL, month_start_date(pickup)), [PRUNE_COL, "VendorID", pickup])
+        write_batch(candidates, f"{self.folder}/{service}", load, [PRUNE_COL], rebalance=False)
         return batch_prune_values(self._stored(service).where(f"{BATCH_COL} = {load}"), PRUNE_COL)
 
-    def fact(self, zones: DataFrame, months: list, services: tuple[str, ...] = ("green", "yellow")) -> DataFrame:
+    def sent_again(self, service: str, months: list, load: int) -> DataFrame:
+        """Vendor and pickup time of a load's trips that earlier loads hold too; only these two columns are compared."""
+        pickup = F.col(SERVICE_TIMES[service][0]).alias("pickup_datetime")
+        stored = in_partitions(self._stored(service), PRUNE_COL, months)
+        new = stored.where(F.col(BATCH_COL) == load).select("VendorID", pickup)
+        return new.alias("trip").join(
+            stored.where(F.col(BATCH_COL) < load).select("VendorID", pickup).alias("again"), _same_trip("pickup_datetime"), "left_semi")
+
+    def changed(self, service: str, months: list, load: int, again: DataFrame) -> DataFrame:
+        """The standing row of each of a load's trips; only those sent ``again`` are compared with earlier loads."""
+        pickup = SERVICE_TIMES[service][0]
+        stored = in_partitions(self._stored(service).where(F.col(BATCH_COL) <= load), PRUNE_COL, months).alias("trip")
+        first_seen = stored.where(F.col(BATCH_COL) == load).join(again.alias("again"), _same_trip(pickup), "left_anti")
+        several = stored.join(again.alias("again"), _same_trip(pickup), "left_semi").drop(BATCH_COL)
+        return first_seen.drop(BATCH_COL).unionByName(dedupe_by_key(several, ["VendorID", pickup])).drop(PRUNE_COL)
+
+    def fact(self, zones: DataFrame, months: list) -> DataFrame:
         """The trip fact rows of some months, with their month."""
-        rows = {service: in_partitions(self._stored(service), PRUNE_COL, months if service in services else []).drop(BATCH_COL, PRUNE_COL)
-                for service in ("green", "yellow")}
+        rows = {service: in_partitions(self._stored(service), PRUNE_COL, months).drop(BATCH_COL, PRUNE_COL) for service in ("green", "yellow")}
         fact = fact_trips(stg_green_trips(rows["green"]), stg_yellow_trips(rows["yellow"]), zones)
         return fact.withColumn(PRUNE_COL, month_start_date("pickup_datetime"))
+
+
+def _same_trip(pickup: str) -> Column:
+    """A row ``trip`` is of the same vendor and pickup time as a row ``again``; a missing time equals another."""
+    return (F.col("trip.VendorID") == F.col("again.VendorID")) & F.col(f"trip.{pickup}").eqNullSafe(F.col("again.pickup_datetime"))

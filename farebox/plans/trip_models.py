@@ -9,7 +9,7 @@ joins and one final aggregate.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.functions.casts import MONEY, coalesce_default, int_code, to_money
@@ -57,19 +57,29 @@ MART_DDL = (
 AMOUNTS = ["fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount", "ehail_fee", "improvement_surcharge", "total_amount"]
 
 
+def trip_id(pickup: str) -> Column:
+    """The id of a trip from its raw vendor and its pickup time in column ``pickup``."""
+    return surrogate_key(["VendorID", F.date_format(pickup, "yyyy-MM-dd HH:mm:ss")], sep="-")
+
+
 def _stage(raw: DataFrame, service: str, is_test_run: bool = False) -> DataFrame:
-    pickup, dropoff = SERVICE_TIMES[service]
     raw_cols = [c for c in raw.columns if c != "filename"]
     kept = filter_not_null(raw.select(*raw_cols), "VendorID")
-    one_per_trip = dedupe_by_key(kept, ["VendorID", pickup])
+    one_per_trip = dedupe_by_key(kept, ["VendorID", SERVICE_TIMES[service][0]])
+    return test_run_limit(staged_columns(one_per_trip, service), is_test_run, "tripid", 100)
+
+
+def staged_columns(one_per_trip: DataFrame, service: str) -> DataFrame:
+    """The 21 staging columns of raw rows that are already one a trip."""
+    pickup, dropoff = SERVICE_TIMES[service]
     if service == "yellow":
         trip_type = F.lit(1).cast("bigint")
         ehail = F.lit(0).cast(MONEY)
     else:
         trip_type = int_code("trip_type")
         ehail = to_money("ehail_fee")
-    staged = one_per_trip.select(
-        surrogate_key(["VendorID", F.date_format(pickup, "yyyy-MM-dd HH:mm:ss")], sep="-").alias("tripid"),
+    return one_per_trip.select(
+        trip_id(pickup).alias("tripid"),
         int_code("VendorID").alias("vendorid"),
         int_code("RatecodeID").alias("ratecodeid"),
         int_code("PULocationID").alias("pickup_locationid"),
@@ -91,7 +101,6 @@ def _stage(raw: DataFrame, service: str, is_test_run: bool = False) -> DataFrame
         coalesce_default(F.col("payment_type").cast("bigint"), 0).alias("payment_type"),
         payment_type_description("payment_type").alias("payment_type_description"),
     )
-    return test_run_limit(staged, is_test_run, "tripid", 100)
 
 
 def stg_yellow_trips(raw: DataFrame, is_test_run: bool = False) -> DataFrame:
@@ -123,12 +132,17 @@ def dim_zones(lookup: DataFrame) -> DataFrame:
 
 
 def fact_trips(green: DataFrame, yellow: DataFrame, zones: DataFrame) -> DataFrame:
-    """Both services' staged trips restricted to known pickup and dropoff zones, with zone names.
+    """Both services' staged trips restricted to known pickup and dropoff zones, with zone names."""
+    return between_known_zones(
+        green.withColumn("service_type", F.lit("Green")).unionByName(yellow.withColumn("service_type", F.lit("Yellow"))), zones)
+
+
+def between_known_zones(trips: DataFrame, zones: DataFrame) -> DataFrame:
+    """Fact rows of staged trips with their ``service_type``, restricted to known pickup and dropoff zones.
 
     Zones with borough ``Unknown`` count as unknown.  The zone dimension is
     broadcast when small enough, so the busiest pickup zone causes no skew.
     """
-    trips = green.withColumn("service_type", F.lit("Green")).unionByName(yellow.withColumn("service_type", F.lit("Yellow")))
     known = zones.where(F.col("borough") != F.lit("Unknown"))
     joined = join_dimension(
         trips, known, key="locationid",

@@ -81,3 +81,18 @@ def test_streamed_fact_trips_do_not_depend_on_the_order_of_files(spark, sf0001,
     green, yellow = (models.raw(f"{s}_trips").where(seen & ~((F.lit(s) == "green") & F.col("filename").contains("2024-04"))) for s in ("green", "yellow"))
     expected = fact_trips(stg_green_trips(green), stg_yellow_trips(yellow), models.zones())
     assert_same_rows(current_fact_trips(spark, f"{scratch}/fact").collect(), expected.collect())
+
+
+def test_a_late_trip_does_not_write_its_whole_month_again(spark, sf0001, scratch):
+    arrivals, fact, hour = f"{scratch}/late-arrivals", f"{scratch}/late-fact", dt.timedelta(hours=1)
+
+    def load(*rows) -> None:
+        trips(spark, rows).coalesce(1).write.mode("append").parquet(arrivals)
+        maintain_fact_trips(spark, {"yellow": arrivals}, TripModels(spark, sf0001).zones(), fact, f"{scratch}/late-progress", "parquet")
+
+    # Made-up trips; the later file brings a new one and moves another to an unknown zone, in a row that sorts first.
+    load(*[("2", MARCH + n * hour, "4", 7.0) for n in range(20)])
+    load(("2", MARCH - hour, "4", 5.0), ("2", MARCH, "264", 5.0))
+    assert spark.read.parquet(f"{fact}/yellow/rows/load_batch=1").count() <= 2
+    left = sorted(r["pickup_datetime"] for r in current_fact_trips(spark, fact).collect())
+    assert left == [MARCH - hour] + [MARCH + n * hour for n in range(1, 20)]
